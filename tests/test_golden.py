@@ -159,3 +159,17 @@ def test_merchant_exclusion_ignores_category(spark, silver):
         "merchant_category", F.lit("Other"))
     new = build_merchant_analytics(silver, stored, AS_OF, lookback=None).collect()
     assert not any(r.merchant == "Amazon" for r in new) and len(new) == 7
+
+
+def test_fail_mode_ignores_known_ids(spark, silver):
+    ts = utc(2024, 1, 15, 14)
+    known = bronze_frame(spark, [(variant(transaction_id="t01", amount="abc"), "m1", ts), (variant(), "m2", ts)])
+    rows = build_silver(known, silver, AS_OF, lookback=None, on_error="fail").rows.collect()
+    assert [r.transaction_id for r in rows] == ["p1"]
+
+
+def test_fail_mode_ignores_rows_outside_lookback(spark):
+    old = bronze_frame(spark, [(variant(amount="abc"), "m1", utc(2024, 1, 15, 10)),
+                               (variant(transaction_id="p2"), "m2", utc(2024, 1, 15, 23, 30))])
+    rows = build_silver(old, None, AS_OF, "1 hour", on_error="fail").rows.collect()
+    assert [r.transaction_id for r in rows] == ["p2"]

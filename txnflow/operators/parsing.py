@@ -18,10 +18,23 @@ REASON = "reason"
 ON_ERROR = ("fail", "quarantine")
 
 
+def computed_once(df: DataFrame, columns: dict) -> DataFrame:
+    """Adds ``columns`` through a one-row generator, so each is computed exactly once per row.
+
+    Catalyst pushes filters below ordinary projections by substituting the
+    projected expressions into the filter; for a JSON parse that means parsing
+    the payload again for every predicate that reads a parsed field. Generated
+    columns are a boundary it does not push through, so a later filter on them
+    reads the values computed here.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def with_payload(bronze: DataFrame) -> DataFrame:
     """Bronze rows with the parsed payload struct and the first rejection reason (null when valid)."""
-    parsed = bronze.withColumn(RAW, P.raw_payload(F.col("data")))
-    return parsed.withColumn(REASON, P.reject_reason(F.col("data"), F.col(RAW)))
+    parsed = computed_once(bronze, {RAW: P.raw_payload(F.col("data"))})
+    return computed_once(parsed, {REASON: P.reject_reason(F.col("data"), F.col(RAW))})
 
 
 def typed_columns() -> list:
@@ -38,15 +51,19 @@ def typed_columns() -> list:
 
 
 def fail_on_invalid(parsed: DataFrame) -> DataFrame:
-    """Stop the job at the first row that has a rejection reason."""
-    return parsed.withColumn(
-        REASON,
-        F.when(
-            F.col(REASON).isNotNull(),
-            F.raise_error(F.concat(F.lit("invalid payload ("), F.col(REASON), F.lit(") in message "),
-                                   F.coalesce(F.col("message_id"), F.lit("?")))),
-        ).cast("string"),
-    )
+    """Stop the job at the first row that has a rejection reason.
+
+    The check runs in a generator over exactly the rows given here, so filters
+    applied before this call (look-back, id present, id new) always run first
+    and a later filter cannot move the check below them.
+    """
+    renamed = parsed.withColumnRenamed(REASON, "_unchecked")
+    message = F.concat(F.lit("invalid payload ("), F.col("_unchecked"), F.lit(") in message "),
+                       F.coalesce(F.col("message_id"), F.lit("?")))
+    checked = computed_once(renamed, {
+        REASON: F.when(F.col("_unchecked").isNotNull(), F.raise_error(message).cast("string")),
+    })
+    return checked.drop("_unchecked")
 
 
 def valid_transactions(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -87,11 +104,8 @@ def with_payload_id(bronze: DataFrame, name: str = "transaction_id") -> DataFram
     """
     raw, data = F.col(RAW), F.col("data")
     has_id = ~P.is_malformed(data, raw) & ~P.is_missing(data, raw, "transaction_id")
-    return (
-        bronze.withColumn(RAW, P.raw_payload(data))
-        .withColumn(name, F.when(has_id, raw["transaction_id"]))
-        .drop(RAW)
-    )
+    parsed = computed_once(bronze, {RAW: P.raw_payload(data)})
+    return computed_once(parsed, {name: F.when(has_id, raw["transaction_id"])}).drop(RAW)
 
 
 def drop_missing_id(bronze: DataFrame) -> DataFrame:
