@@ -173,3 +173,16 @@ def test_fail_mode_ignores_rows_outside_lookback(spark):
                                (variant(transaction_id="p2"), "m2", utc(2024, 1, 15, 23, 30))])
     rows = build_silver(old, None, AS_OF, "1 hour", on_error="fail").rows.collect()
     assert [r.transaction_id for r in rows] == ["p2"]
+
+
+def test_late_delivery_bands(spark):
+    from txnflow.operators.audits import late_deliveries
+
+    ev = utc(2024, 1, 15, 12)
+    cases = [(utc(2024, 1, 15, 12, 0, 30), "under_1_minute"), (utc(2024, 1, 15, 12, 30), "under_1_hour"),
+             (utc(2024, 1, 15, 20), "under_1_day"), (utc(2024, 1, 18, 12), "over_1_day"),
+             (utc(2024, 1, 15, 11), "future"), (utc(2024, 1, 15, 13), "under_1_day")]
+    rows = [(payload(f"l{i}", "u", 1.0, "Amazon", ev, False), f"m{i}", p) for i, (p, _) in enumerate(cases)]
+    got = {(r.publish_date.day, r.lateness): r.message_count for r in late_deliveries(bronze_frame(spark, rows)).collect()}
+    assert got == {(15, "under_1_minute"): 1, (15, "under_1_hour"): 1, (15, "under_1_day"): 2, (18, "over_1_day"): 1,
+                   (15, "future"): 1}

@@ -271,6 +271,11 @@ def redelivered_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     return audits.redelivered_transactions(_bronze(spark, root))
 
 
+def late_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """How late valid bronze deliveries arrive, per publish date and lateness band."""
+    return audits.late_deliveries(_bronze(spark, root))
+
+
 def stale_gold_hours_job(spark: SparkSession, root: str) -> DataFrame:
     """Stored hours whose counts differ from silver today."""
     return audits.stale_gold_hours(table(spark, root, "fraud_hours_prior"),

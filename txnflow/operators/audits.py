@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from txnflow.functions.timefeatures import utc_date
 from txnflow.operators import parsing
 from txnflow.operators.filters import published_since
-from txnflow.operators.joins import BROADCAST_KEY_LIMIT
+from txnflow.operators.joins import broadcast_key_limit
 
 OUTCOMES = ("loaded", "known", "no_id", "quarantined")
 
 
 def bronze_accounting(
     bronze: DataFrame, silver: DataFrame, as_of=None, lookback: str | None = "1 hour",
-    broadcast_limit: int = BROADCAST_KEY_LIMIT,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """One outcome per recently published delivery, counted: loaded, known, no_id or quarantined.
 
@@ -32,7 +32,7 @@ def bronze_accounting(
     )
     ids = ided.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
     known_ids = silver.select("transaction_id")
-    if ids.count() <= broadcast_limit:
+    if ids.count() <= broadcast_key_limit(bronze, broadcast_limit):
         hits = known_ids.join(F.broadcast(ids), "transaction_id", "left_semi").distinct()
         hits = F.broadcast(hits.withColumn("_known", F.lit(True)))
     else:
@@ -118,3 +118,31 @@ def quarantine_reason_counts(quarantined: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("message_count")
     )
 
+
+
+# Lateness bands of a delivery (publish time minus event time), upper bounds in seconds.
+LATENESS_BANDS = (
+    (60, "under_1_minute"),
+    (3600, "under_1_hour"),
+    (86400, "under_1_day"),
+)
+
+
+def late_deliveries(bronze: DataFrame) -> DataFrame:
+    """Valid deliveries per UTC publish date and lateness band, with the largest delay in each.
+
+    Lateness is publish time minus event time. Events stamped after their
+    publish time fall in ``future``; beyond a day is ``over_1_day``. Silver
+    loads by publish time and gold freezes hours by event time, so this profile
+    shows how many rows reach silver after their hour was stored.
+    """
+    tx = parsing.parse_transactions(bronze, on_error="quarantine")
+    delay = (F.unix_micros("publish_time") - F.unix_micros("transaction_timestamp")) / F.lit(1_000_000.0)
+    band = F.when(delay < 0, F.lit("future"))
+    for upper, label in LATENESS_BANDS:
+        band = band.when(delay < F.lit(float(upper)), F.lit(label))
+    band = band.otherwise(F.lit("over_1_day"))
+    return tx.groupBy(utc_date("publish_time").alias("publish_date"), band.alias("lateness")).agg(
+        F.count(F.lit(1)).cast("long").alias("message_count"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

@@ -18,15 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of distinct new keys that is broadcast to the executors. At about
-# 100 bytes per key in a hashed relation this stays well under 1 GB.
+# 100 bytes per key in a hashed relation this stays well under 1 GB. A session can
+# lower or raise it with the setting below.
 BROADCAST_KEY_LIMIT = 5_000_000
+BROADCAST_KEY_LIMIT_SETTING = "txnflow.join.broadcastKeyLimit"
+
+
+def broadcast_key_limit(df: DataFrame, given: int | None = None) -> int:
+    """``given`` when set, else the session setting, else :data:`BROADCAST_KEY_LIMIT`."""
+    if given is not None:
+        return int(given)
+    return int(df.sparkSession.conf.get(BROADCAST_KEY_LIMIT_SETTING, str(BROADCAST_KEY_LIMIT)))
 
 
 def exclude_known(
     new: DataFrame,
     known: DataFrame,
     keys: Sequence[str],
-    broadcast_limit: int = BROADCAST_KEY_LIMIT,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """Rows of ``new`` whose key tuple does not occur in ``known``; null keys never match.
 
@@ -35,7 +44,7 @@ def exclude_known(
     """
     keys = list(keys)
     new_keys = new.select(*keys).where(_all_not_null(keys)).distinct()
-    if new_keys.count() <= broadcast_limit:
+    if new_keys.count() <= broadcast_key_limit(new, broadcast_limit):
         hits = known.select(*keys).join(F.broadcast(new_keys), keys, "left_semi").distinct()
         return new.join(F.broadcast(hits), keys, "left_anti").select(new.columns)
     return new.join(known.select(*keys).where(_all_not_null(keys)), keys, "left_anti").select(new.columns)

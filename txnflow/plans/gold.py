@@ -17,7 +17,7 @@ from txnflow.functions.columns import parse_instant, parse_interval
 from txnflow.functions.rules import HIGH_RISK_THRESHOLD
 from txnflow.operators.aggregates import hourly_fraud_metrics, merchant_hourly_stats
 from txnflow.operators.filters import occurred_since
-from txnflow.operators.joins import BROADCAST_KEY_LIMIT, exclude_known
+from txnflow.operators.joins import exclude_known
 from txnflow.schemas import FRAUD_METRICS, MERCHANT_ANALYTICS
 
 FRAUD_KEYS = ("metric_timestamp",)
@@ -35,7 +35,7 @@ def build_fraud_metrics(
     as_of=None,
     lookback: str | None = "24 hours",
     threshold: float = HIGH_RISK_THRESHOLD,
-    broadcast_limit: int = BROADCAST_KEY_LIMIT,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """New hourly risk rows: silver events at or after ``as_of - lookback``, for hours ``existing`` lacks.
 
@@ -58,7 +58,7 @@ def build_merchant_analytics(
     existing: DataFrame | None = None,
     as_of=None,
     lookback: str | None = "24 hours",
-    broadcast_limit: int = BROADCAST_KEY_LIMIT,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """New merchant-hour rows for (merchant, hour) pairs ``existing`` lacks, whatever their stored category."""
     new = merchant_hourly_stats(_recent(silver, as_of, lookback)).select(MERCHANT_ANALYTICS.fieldNames())
@@ -73,7 +73,7 @@ def rebuild_merchant_analytics(silver: DataFrame) -> DataFrame:
 
 
 def merge_gold(new: DataFrame, existing: DataFrame, keys=FRAUD_KEYS, policy: str = "first_write",
-               broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+               broadcast_limit: int | None = None) -> DataFrame:
     """The table after merging ``new`` into ``existing``.
 
     ``first_write``: every stored row, plus new rows for keys not stored.
