@@ -67,11 +67,14 @@ def run_incremental_pass(
 
     load = build_silver(
         wh.read("bronze", with_partition=True), wh.read("silver"), as_of, silver_lookback,
-        dedupe_batch=dedupe_batch, on_error=on_error,
+        dedupe_batch=dedupe_batch, on_error=on_error, persist=True,
     )
-    n_silver = _append_counted(wh, load.rows, "silver")
-    if on_error == "quarantine":
-        _append_counted(wh, load.quarantine, "quarantine")
+    try:
+        n_silver = _append_counted(wh, load.rows, "silver")
+        if on_error == "quarantine":
+            _append_counted(wh, load.quarantine, "quarantine")
+    finally:
+        load.release()
 
     silver = wh.read("silver", with_partition=True)
     n_fraud = _append_counted(wh, build_fraud_metrics(silver, wh.read("fraud_metrics"), as_of, gold_lookback),
