@@ -162,9 +162,10 @@ def test_replayed_batch_keeps_committed_rejects(spark):
     wh = Warehouse.create(spark, folder("wh") + "/wh")
     write = ST.silver_batch_writer(wh, clock=lambda: AS_OF)
     ts = utc(2024, 1, 15, 14)
-    batch = bronze_frame(spark, [("{oops", "m1", ts), (payload("k1", "u", 1.0, "Amazon", ts, False), "m2", ts)])
+    batch = bronze_frame(spark, [(payload("k0", "u", "abc", "Amazon", ts, False), "m1", ts),
+                                 (payload("k1", "u", 1.0, "Amazon", ts, False), "m2", ts)])
     batch = batch.withColumn("publish_date", F.to_date("publish_time"))
     write(batch, 3)
     write(batch, 3)
-    assert [r.reason for r in ST.read_rejects(wh).collect()] == ["malformed_json"]
+    assert [r.reason for r in ST.read_rejects(wh).collect()] == ["bad_amount"]
     assert wh.read("silver").count() == 1
