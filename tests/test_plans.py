@@ -38,3 +38,32 @@ def test_scan_reads_only_needed_columns(spark, sf):
     text = plan(df)
     read_schema = text[text.index("ReadSchema: struct<"):].split(">", 1)[0]
     assert "ingestion_timestamp" not in read_schema and "amount_bucket" not in read_schema
+
+
+def test_lookback_prunes_day_partitions(spark, sf):
+    import tempfile
+
+    from txnflow.operators.filters import published_since
+    from txnflow.sources.warehouse import Warehouse
+
+    wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="wh-") + "/wh")
+    wh.import_table(jobs.table(spark, sf, "bronze_messages"), "bronze")
+    text = plan(published_since(wh.read("bronze", with_partition=True), jobs.MIDDAY_RUN, "1 hour"))
+    assert "PartitionFilters: [isnotnull(publish_date" in text and "publish_date#" in text
+    assert "PushedFilters: [IsNotNull(publish_time), GreaterThan(publish_time" in text
+
+
+def test_aggregates_combine_before_the_shuffle(spark, sf):
+    from txnflow.operators.aggregates import merchant_hourly_stats
+
+    for df in (build_fraud_metrics(jobs.table(spark, sf, "silver_history"), None, jobs.MONTH_END_RUN),
+               merchant_hourly_stats(jobs.table(spark, sf, "silver_history"))):
+        text = plan(df)
+        first_exchange = text.index("Exchange hashpartitioning")
+        assert "partial_count" in text[first_exchange:], "a partial aggregate must run below the first shuffle"
+
+
+def test_small_anti_join_does_not_shuffle_stored_ids(spark, sf):
+    text = plan(jobs.build_silver_job(spark, sf))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text and "LeftAnti" in text
+    assert "SortMergeJoin" not in text

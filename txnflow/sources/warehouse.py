@@ -185,3 +185,13 @@ def first_retained_day(as_of=None, keep="1 day") -> dt.date:
 def retained(df: DataFrame, as_of=None, keep="1 day", ts: str = "publish_time") -> DataFrame:
     """Rows whose UTC day has not expired at ``as_of``."""
     return df.where(utc_date(ts) >= F.lit(first_retained_day(as_of, keep)))
+
+
+def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
+    """The rows of one layer of the warehouse at ``root``; empty with its schema when absent."""
+    return Warehouse(spark, root).read(layer)
+
+
+def append_layer(df: DataFrame, root: str, layer: str) -> None:
+    """Append rows to one layer of the warehouse at ``root``, conformed to the layer schema."""
+    Warehouse(df.sparkSession, root).append(df, layer)
