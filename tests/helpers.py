@@ -14,15 +14,17 @@ def utc(*args) -> dt.datetime:
     return dt.datetime(*args, tzinfo=dt.timezone.utc)
 
 
-def norm(v, digits: int = 6):
+def norm(v, digits: int | None = 6):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, digits)
+        if math.isnan(v):
+            return None
+        return v if digits is None else round(v, digits)
     if isinstance(v, dt.datetime):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
     return v
 
 
-def bag(rows, digits: int = 6) -> Counter:
+def bag(rows, digits: int | None = 6) -> Counter:
     return Counter(tuple(norm(v, digits) for v in r) for r in rows)
 
 

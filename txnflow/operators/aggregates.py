@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.functions.money import merge_money_parts, money_columns, money_parts, money_total
 from txnflow.functions.rules import HIGH_RISK_THRESHOLD
 from txnflow.functions.timefeatures import hour_start
 
@@ -37,16 +38,32 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def _flagged_amount() -> Column:
+    return F.when(_flagged(), F.col("amount"))
+
+
+def _volume_parts() -> list[Column]:
+    """Exact sums of all amounts and of flagged amounts, with the counts their means divide by."""
+    return [
+        *money_parts(F.col("amount"), "volume"),
+        F.count("amount").alias("n_amount"),
+        *money_parts(_flagged_amount(), "flagged"),
+        F.count(_flagged_amount()).alias("n_flagged_amount"),
+    ]
+
+
+def _drop_parts(df: DataFrame) -> DataFrame:
+    return df.drop(*money_columns("volume"), *money_columns("flagged"), "n_amount", "n_flagged_amount")
+
+
 def hourly_totals(silver: DataFrame) -> DataFrame:
     """Per hour: ``total_transactions`` (rows), ``total_volume`` (sum of amount), ``avg_transaction_amount``."""
-    return (
-        with_hour(silver).groupBy(HOUR)
-        .agg(
-            F.count(F.lit(1)).alias("total_transactions"),
-            F.sum("amount").alias("total_volume"),
-            F.avg("amount").alias("avg_transaction_amount"),
-        )
-    )
+    agg = with_hour(silver).groupBy(HOUR).agg(F.count(F.lit(1)).alias("total_transactions"), *_volume_parts())
+    return _drop_parts(agg.select(
+        "*",
+        money_total("volume").alias("total_volume"),
+        _ratio(money_total("volume"), F.col("n_amount")).alias("avg_transaction_amount"),
+    ))
 
 
 def hourly_fraud_rate(silver: DataFrame) -> DataFrame:
@@ -60,10 +77,12 @@ def hourly_fraud_rate(silver: DataFrame) -> DataFrame:
 
 def hourly_fraud_amounts(silver: DataFrame) -> DataFrame:
     """Per hour: ``fraud_volume`` (0 when nothing is flagged) and ``avg_fraud_amount`` (null then)."""
-    return with_hour(silver).groupBy(HOUR).agg(
-        F.sum(F.when(_flagged(), F.col("amount")).otherwise(F.lit(0.0))).alias("fraud_volume"),
-        F.avg(F.when(_flagged(), F.col("amount"))).alias("avg_fraud_amount"),
-    )
+    agg = with_hour(silver).groupBy(HOUR).agg(*_volume_parts())
+    return _drop_parts(agg.select(
+        "*",
+        F.coalesce(money_total("flagged"), F.lit(0.0)).alias("fraud_volume"),
+        _ratio(money_total("flagged"), F.col("n_flagged_amount")).alias("avg_fraud_amount"),
+    ))
 
 
 def hourly_merchant_counts(silver: DataFrame) -> DataFrame:
@@ -123,17 +142,14 @@ def hourly_fraud_metrics(silver: DataFrame, threshold: float = HIGH_RISK_THRESHO
         "merchant",
         F.when(F.col("risk_score") >= F.lit(float(threshold)), F.col("user_id")).alias("risky_user"),
         F.col("amount"),
-        flagged.alias("flagged"),
+        flagged,
     )
     # Level 1: one aggregation over two grouping sets. Grouping id 1 marks the
     # (hour, merchant) rows, 2 the (hour, risky_user) rows.
     parts = base.groupingSets([[HOUR, "merchant"], [HOUR, "risky_user"]], HOUR, "merchant", "risky_user").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("flagged")).alias("n_flagged"),
-        F.sum("amount").alias("volume"),
-        F.count("amount").alias("n_amount"),
-        F.sum(F.when(F.col("flagged"), F.col("amount")).otherwise(F.lit(0.0))).alias("flagged_volume"),
-        F.count(F.when(F.col("flagged"), F.col("amount"))).alias("n_flagged_amount"),
+        F.count_if(flagged).alias("n_flagged"),
+        *_volume_parts(),
         F.grouping_id().alias("gid"),
     )
     by_merchant = F.col("gid") == 1
@@ -148,23 +164,23 @@ def hourly_fraud_metrics(silver: DataFrame, threshold: float = HIGH_RISK_THRESHO
     hourly = parts.groupBy(HOUR).agg(
         F.sum(m("n")).alias("total_transactions"),
         F.sum(m("n_flagged")).alias("fraud_transactions"),
-        F.sum(m("volume")).alias("total_volume"),
+        *merge_money_parts("volume", by_merchant),
         F.sum(m("n_amount")).alias("n_amount"),
-        F.sum(m("flagged_volume")).alias("fraud_volume"),
+        *merge_money_parts("flagged", by_merchant),
         F.sum(m("n_flagged_amount")).alias("n_flagged_amount"),
         F.min_by(F.col("merchant"), top_order).alias("top_merchant"),
         F.count_if(by_user).alias("high_risk_users_count"),
     )
+    total, flagged_total = money_total("volume"), money_total("flagged")
     return hourly.select(
         HOUR,
         F.col("total_transactions").cast("long").alias("total_transactions"),
         F.col("fraud_transactions").cast("long").alias("fraud_transactions"),
         _ratio(F.col("fraud_transactions"), F.col("total_transactions")).alias("fraud_rate"),
-        F.col("total_volume").cast("double").alias("total_volume"),
-        F.coalesce(F.col("fraud_volume"), F.lit(0.0)).alias("fraud_volume"),
-        _ratio(F.col("total_volume"), F.col("n_amount")).alias("avg_transaction_amount"),
-        F.when(F.col("n_flagged_amount") > 0, F.col("fraud_volume") / F.col("n_flagged_amount"))
-        .alias("avg_fraud_amount"),
+        total.alias("total_volume"),
+        F.coalesce(flagged_total, F.lit(0.0)).alias("fraud_volume"),
+        _ratio(total, F.col("n_amount")).alias("avg_transaction_amount"),
+        _ratio(flagged_total, F.col("n_flagged_amount")).alias("avg_fraud_amount"),
         F.col("top_merchant"),
         F.col("high_risk_users_count").cast("long").alias("high_risk_users_count"),
     )
@@ -198,13 +214,14 @@ def merchant_hourly_stats(silver: DataFrame) -> DataFrame:
     agg = with_hour(silver).groupBy("merchant", "merchant_category", HOUR).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.count_if(_flagged()).alias("fraud_count"),
-        F.sum("amount").alias("total_volume"),
-        F.avg("amount").alias("avg_transaction_amount"),
+        *money_parts(F.col("amount"), "volume"),
+        F.count("amount").alias("n_amount"),
     )
     return agg.select(
         "merchant", "merchant_category", HOUR, "transaction_count", "fraud_count",
         _ratio(F.col("fraud_count"), F.col("transaction_count")).alias("fraud_rate"),
-        "total_volume", "avg_transaction_amount",
+        money_total("volume").alias("total_volume"),
+        _ratio(money_total("volume"), F.col("n_amount")).alias("avg_transaction_amount"),
     )
 
 

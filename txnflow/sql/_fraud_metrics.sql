@@ -1,10 +1,10 @@
 hourly AS (
   SELECT (date_trunc('hour', transaction_timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') AS metric_timestamp, count(*)::BIGINT AS total_transactions,
          count_if(is_fraud_candidate)::BIGINT AS fraud_transactions,
-         sum(amount)::DOUBLE AS total_volume,
-         sum(CASE WHEN is_fraud_candidate THEN amount ELSE 0 END)::DOUBLE AS fraud_volume,
-         avg(amount)::DOUBLE AS avg_transaction_amount,
-         avg(CASE WHEN is_fraud_candidate THEN amount END)::DOUBLE AS avg_fraud_amount
+         (CASE WHEN max(CASE WHEN amount IS NULL THEN 0.0 WHEN isnan(amount) OR abs(amount) >= 1e11 THEN 'inf'::DOUBLE ELSE abs(amount * 10000 - round(amount * 10000)) END) <= 0.001 THEN sum(CASE WHEN NOT isnan(amount) AND abs(amount) < 1e11 THEN round(amount * 10000)::BIGINT END)::DOUBLE / 10000.0::DOUBLE ELSE sum(amount) END) AS total_volume,
+         coalesce((CASE WHEN max(CASE WHEN (CASE WHEN is_fraud_candidate THEN amount END) IS NULL THEN 0.0 WHEN isnan((CASE WHEN is_fraud_candidate THEN amount END)) OR abs((CASE WHEN is_fraud_candidate THEN amount END)) >= 1e11 THEN 'inf'::DOUBLE ELSE abs((CASE WHEN is_fraud_candidate THEN amount END) * 10000 - round((CASE WHEN is_fraud_candidate THEN amount END) * 10000)) END) <= 0.001 THEN sum(CASE WHEN NOT isnan((CASE WHEN is_fraud_candidate THEN amount END)) AND abs((CASE WHEN is_fraud_candidate THEN amount END)) < 1e11 THEN round((CASE WHEN is_fraud_candidate THEN amount END) * 10000)::BIGINT END)::DOUBLE / 10000.0::DOUBLE ELSE sum((CASE WHEN is_fraud_candidate THEN amount END)) END), 0.0) AS fraud_volume,
+         (CASE WHEN max(CASE WHEN amount IS NULL THEN 0.0 WHEN isnan(amount) OR abs(amount) >= 1e11 THEN 'inf'::DOUBLE ELSE abs(amount * 10000 - round(amount * 10000)) END) <= 0.001 THEN sum(CASE WHEN NOT isnan(amount) AND abs(amount) < 1e11 THEN round(amount * 10000)::BIGINT END)::DOUBLE / 10000.0::DOUBLE ELSE sum(amount) END) / count(amount) AS avg_transaction_amount,
+         (CASE WHEN max(CASE WHEN (CASE WHEN is_fraud_candidate THEN amount END) IS NULL THEN 0.0 WHEN isnan((CASE WHEN is_fraud_candidate THEN amount END)) OR abs((CASE WHEN is_fraud_candidate THEN amount END)) >= 1e11 THEN 'inf'::DOUBLE ELSE abs((CASE WHEN is_fraud_candidate THEN amount END) * 10000 - round((CASE WHEN is_fraud_candidate THEN amount END) * 10000)) END) <= 0.001 THEN sum(CASE WHEN NOT isnan((CASE WHEN is_fraud_candidate THEN amount END)) AND abs((CASE WHEN is_fraud_candidate THEN amount END)) < 1e11 THEN round((CASE WHEN is_fraud_candidate THEN amount END) * 10000)::BIGINT END)::DOUBLE / 10000.0::DOUBLE ELSE sum((CASE WHEN is_fraud_candidate THEN amount END)) END) / nullif(count((CASE WHEN is_fraud_candidate THEN amount END)), 0) AS avg_fraud_amount
   FROM rows_in GROUP BY 1
 ), merchant_counts AS (
   SELECT (date_trunc('hour', transaction_timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') AS metric_timestamp, merchant, count(*) AS n FROM rows_in GROUP BY 1, 2
