@@ -40,11 +40,13 @@ def exclude_known(
     """Rows of ``new`` whose key tuple does not occur in ``known``; null keys never match.
 
     Duplicate rows of ``new`` are all kept. The result is the same whichever
-    join strategy the key count selects.
+    join strategy the key count selects. A limit of 0 skips the count and
+    sort-merges directly, for inputs known to be large.
     """
     keys = list(keys)
+    limit = broadcast_key_limit(new, broadcast_limit)
     new_keys = new.select(*keys).where(_all_not_null(keys)).distinct()
-    if new_keys.count() <= broadcast_key_limit(new, broadcast_limit):
+    if limit > 0 and new_keys.count() <= limit:
         hits = known.select(*keys).join(F.broadcast(new_keys), keys, "left_semi").distinct()
         return new.join(F.broadcast(hits), keys, "left_anti").select(new.columns)
     return new.join(known.select(*keys).where(_all_not_null(keys)), keys, "left_anti").select(new.columns)

@@ -98,8 +98,14 @@ class Warehouse:
         return df.select(cols)
 
     def _partitioned(self, df: DataFrame, layer: str) -> DataFrame:
+        """Rows conformed to the layer schema, with the day column, rebalanced for writing.
+
+        The ``rebalance`` hint shuffles rows by day and lets adaptive execution
+        merge small days and split a crowded one across several tasks, so each
+        day gets a few well-sized files instead of one file per writing task.
+        """
         part_col, ts_col = PARTITIONING[layer]
-        return conform(df, layer).withColumn(part_col, utc_date(ts_col))
+        return conform(df, layer).withColumn(part_col, utc_date(ts_col)).hint("rebalance", part_col)
 
     def ensure(self, layer: str) -> None:
         """Create the layer as an empty table with its schema when it does not exist."""
