@@ -128,3 +128,19 @@ def test_retention_removes_only_expired_days(spark):
     assert [d.day for d in expired] == [10, 11]
     assert sorted(d.day for d in wh.day_partitions("bronze")) == [12, 13]
     assert wh.read("bronze").count() == 2
+
+
+def test_backfill_rerun_appends_nothing(spark):
+    wh = warehouse(spark)
+    ts = utc(2024, 1, 15, 14)
+    bad = bronze_frame(spark, [(payload("b1", "u", "abc", "Amazon", ts, False), "mb", ts)])
+    wh.append(boundary_bronze(spark).unionByName(bad), "bronze")
+    first = appended(passes.run_incremental_pass(spark, wh, utc(2024, 3, 1), silver_lookback=None,
+                                                 gold_lookback=None))
+    assert first == {"silver": 10, "fraud_metrics": 2, "merchant_analytics": 8}
+    again = appended(passes.run_incremental_pass(spark, wh, utc(2024, 3, 1), silver_lookback=None,
+                                                 gold_lookback=None))
+    assert again == {"silver": 0, "fraud_metrics": 0, "merchant_analytics": 0}
+    # The rejected message is set aside once, with its reason, and never reaches silver.
+    assert [r.reason for r in wh.read("quarantine").collect()] == ["bad_amount"]
+    assert wh.read("silver").where(F.col("transaction_id") == "b1").count() == 0

@@ -26,6 +26,7 @@ from txnflow.session import checkpoint_root, prepare
 from txnflow.sources.warehouse import Warehouse
 from txnflow.operators.aggregates import hourly_fraud_metrics
 from txnflow.operators.filters import occurred_since
+from txnflow.operators.joins import exclude_known
 from txnflow.schemas import FRAUD_METRICS
 
 APPENDED = T.StructType([T.StructField("layer", T.StringType()), T.StructField("rows_appended", T.LongType())])
@@ -58,7 +59,7 @@ def run_incremental_pass(
 
     Missing tables are created empty with their schemas first, so a pass over
     an empty bronze leaves every table present and reports zeros. Rejected
-    messages go to the quarantine layer.
+    messages go to the quarantine layer, once per message id.
     """
     prepare(spark)
     as_of = parse_instant(as_of)
@@ -72,7 +73,9 @@ def run_incremental_pass(
     try:
         n_silver = _append_counted(wh, load.rows, "silver")
         if on_error == "quarantine":
-            _append_counted(wh, load.quarantine, "quarantine")
+            # A message already set aside by an earlier pass is not set aside again.
+            rejects = exclude_known(load.quarantine, wh.read("quarantine"), ["message_id"])
+            _append_counted(wh, rejects, "quarantine")
     finally:
         load.release()
 
