@@ -144,3 +144,26 @@ def test_backfill_rerun_appends_nothing(spark):
     # The rejected message is set aside once, with its reason, and never reaches silver.
     assert [r.reason for r in wh.read("quarantine").collect()] == ["bad_amount"]
     assert wh.read("silver").where(F.col("transaction_id") == "b1").count() == 0
+
+
+def test_layer_helpers_and_message_reader(spark):
+    import json
+    import os
+
+    from txnflow.sources.messages import read_messages
+    from txnflow.sources.warehouse import append_layer, read_layer
+
+    root = tempfile.mkdtemp(prefix="wh-") + "/wh"
+    assert read_layer(spark, root, "silver").count() == 0
+    append_layer(build_silver(boundary_bronze(spark), None, AS_OF, lookback=None).rows, root, "silver")
+    assert read_layer(spark, root, "silver").count() == 10
+
+    folder = tempfile.mkdtemp(prefix="msgs-")
+    # One made-up broker message in JSON-lines form.
+    line = {"message_id": "m1", "publish_time": "2024-01-15T14:00:00Z", "data": '{"transaction_id": "x"}',
+            "attributes": {"transaction_id": "x", "origin": "edge-1"}}
+    with open(os.path.join(folder, "part-0.json"), "w") as f:
+        f.write(json.dumps(line) + "\n")
+    msgs = read_messages(spark, folder, fmt="json").collect()
+    assert [(m.message_id, m.attributes.origin) for m in msgs] == [("m1", "edge-1")]
+    assert msgs[0].publish_time == utc(2024, 1, 15, 14).replace(tzinfo=None)

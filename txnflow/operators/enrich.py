@@ -42,11 +42,6 @@ def enrich(
     return out.select(SILVER.fieldNames())
 
 
-def with_event_date(df: DataFrame, ts: str = "transaction_timestamp", name: str = "event_date") -> DataFrame:
-    """Adds the UTC date of the event time, the day partition of silver."""
-    return df.withColumn(name, TF.utc_date(ts))
-
-
 def distinct_categories(df: DataFrame, categories=R.MERCHANT_CATEGORIES) -> DataFrame:
     """One row per distinct non-null merchant text with its category."""
     return (

@@ -51,11 +51,6 @@ def high_risk_only(silver: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) ->
     return silver.where(F.col("risk_score") >= F.lit(float(threshold)))
 
 
-def drop_null_ids(df: DataFrame, column: str = "transaction_id") -> DataFrame:
-    """Rows that carry an id."""
-    return df.where(F.col(column).isNotNull())
-
-
 def apply_retention(bronze: DataFrame, as_of=None, keep="1 day") -> DataFrame:
     """Bronze rows whose UTC publish day has not expired: a day expires once its end is more than ``keep`` before ``as_of``."""
     from txnflow.sources.warehouse import retained
