@@ -169,3 +169,23 @@ def test_replayed_batch_keeps_committed_rejects(spark):
     write(batch, 3)
     assert [r.reason for r in ST.read_rejects(wh).collect()] == ["bad_amount"]
     assert wh.read("silver").count() == 1
+
+
+def test_abrupt_stop_then_resume_is_exact(spark):
+    import time
+
+    broker = folder("broker")
+    wh = Warehouse.create(spark, folder("wh") + "/wh")
+    for t in sorted(b[0] for b in BOUNDARY):
+        inbound_rows(spark, {t}).coalesce(1).write.mode("append").parquet(broker)
+    running = sj.start_streams(spark, broker, wh, trigger={"processingTime": "0 seconds"}, max_files_per_trigger=1)
+    deadline = time.monotonic() + 120
+    while time.monotonic() < deadline and not running[1].lastProgress:
+        time.sleep(0.05)
+    for q in running:
+        q.stop()  # no wait for a batch boundary: a running batch is cut off
+    for q in sj.resume_streams(spark, broker, wh):
+        ST.run_to_end(q)
+    silver = wh.read("silver")
+    assert silver.count() == 10 and silver.select("transaction_id").distinct().count() == 10
+    assert wh.read("bronze").count() == 10
