@@ -105,6 +105,11 @@ def merchant_hourly_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return A.merchant_hourly_stats(_silver(spark, root))
 
 
+def hourly_category_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant category and hour metrics."""
+    return A.category_hourly_stats(_silver(spark, root))
+
+
 def top_merchant_per_hour_job(spark: SparkSession, root: str) -> DataFrame:
     """Busiest merchant of each hour."""
     return A.top_merchant_per_hour(_silver(spark, root))

@@ -225,6 +225,25 @@ def merchant_hourly_stats(silver: DataFrame) -> DataFrame:
     )
 
 
+def category_hourly_stats(silver: DataFrame) -> DataFrame:
+    """Per merchant category and hour: counts, flagged count and share, volume and mean amount.
+
+    The category rollup of :func:`merchant_hourly_stats`; a null category is its own group.
+    """
+    agg = with_hour(silver).groupBy("merchant_category", HOUR).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.count_if(_flagged()).alias("fraud_count"),
+        *money_parts(F.col("amount"), "volume"),
+        F.count("amount").alias("n_amount"),
+    )
+    return agg.select(
+        "merchant_category", HOUR, "transaction_count", "fraud_count",
+        _ratio(F.col("fraud_count"), F.col("transaction_count")).alias("fraud_rate"),
+        money_total("volume").alias("total_volume"),
+        _ratio(money_total("volume"), F.col("n_amount")).alias("avg_transaction_amount"),
+    )
+
+
 def ingest_throughput(bronze: DataFrame, every: str = "1 minute", ts: str = "publish_time") -> DataFrame:
     """Messages per time window of publish time and the rate per second, for windows with any message."""
     from txnflow.functions.columns import parse_interval
