@@ -167,3 +167,45 @@ def test_layer_helpers_and_message_reader(spark):
     msgs = read_messages(spark, folder, fmt="json").collect()
     assert [(m.message_id, m.attributes.origin) for m in msgs] == [("m1", "edge-1")]
     assert msgs[0].publish_time == utc(2024, 1, 15, 14).replace(tzinfo=None)
+
+
+def test_pass_with_bucketed_id_index(spark):
+    from txnflow.sources.idindex import create_id_index
+
+    wh = warehouse(spark)
+    first = {"t01", "t02", "t03"}
+    wh.append(boundary_bronze(spark, first), "bronze")
+    passes.run_incremental_pass(spark, wh, AS_OF, silver_lookback="2 days")
+    table = f"ids_{abs(hash(wh.root)) % 10**8}"
+    create_id_index(wh.read("silver"), table, buckets=4)
+    wh.append(boundary_bronze(spark), "bronze")  # redelivers t01-t03 and adds seven new ones
+    got = appended(passes.run_incremental_pass(spark, wh, AS_OF, silver_lookback="2 days", id_table=table))
+    assert got["silver"] == 7
+    assert spark.table(table).count() == 10 and wh.read("silver").count() == 10
+    again = appended(passes.run_incremental_pass(spark, wh, AS_OF, silver_lookback="2 days", id_table=table))
+    assert again["silver"] == 0
+
+
+def test_large_anti_join_reads_bucketed_ids_without_shuffle(spark, data_dir):
+    from txnflow import jobs
+    from txnflow.operators import parsing
+    from txnflow.operators.joins import exclude_known
+    from txnflow.sources.idindex import create_id_index
+
+    sf = f"{data_dir}/sf0.01"
+    table = "ids_sf001_plan"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_id_index(jobs.table(spark, sf, "silver_history"), table, buckets=8)
+    tx = parsing.parse_transactions(jobs.table(spark, sf, "bronze_messages"), on_error="quarantine")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = exclude_known(tx, spark.table(table), ["transaction_id"], broadcast_limit=0)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        count = out.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+    # One exchange, on the new rows; the bucketed stored ids are joined where they lie.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert count == exclude_known(tx, jobs.table(spark, sf, "silver_history"), ["transaction_id"]).count()

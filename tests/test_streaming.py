@@ -189,3 +189,17 @@ def test_abrupt_stop_then_resume_is_exact(spark):
     silver = wh.read("silver")
     assert silver.count() == 10 and silver.select("transaction_id").distinct().count() == 10
     assert wh.read("bronze").count() == 10
+
+
+def test_silver_stream_with_id_index(spark):
+    from txnflow.sources.idindex import create_id_index
+
+    wh = Warehouse.create(spark, folder("wh") + "/wh")
+    table = "stream_ids_index"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_id_index(build_silver(boundary_bronze(spark, {"t01"}), None, AS_OF, lookback=None).rows, table, 4)
+    write = ST.silver_batch_writer(wh, clock=lambda: AS_OF, id_table=table)
+    batch = boundary_bronze(spark).withColumn("publish_date", F.to_date("publish_time"))
+    write(batch, 0)
+    write(batch, 0)
+    assert wh.read("silver").count() == 9 and spark.table(table).count() == 10

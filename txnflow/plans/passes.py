@@ -23,6 +23,7 @@ from txnflow.plans.gold import (
 )
 from txnflow.plans.silver import build_silver
 from txnflow.session import checkpoint_root, prepare
+from txnflow.sources.idindex import append_ids, id_index
 from txnflow.sources.warehouse import Warehouse
 from txnflow.operators.aggregates import hourly_fraud_metrics
 from txnflow.operators.filters import occurred_since
@@ -54,24 +55,33 @@ def run_incremental_pass(
     gold_lookback: str = "24 hours",
     on_error: str = "quarantine",
     dedupe_batch: bool = False,
+    id_table: str | None = None,
 ) -> DataFrame:
     """One pass under the first-write rule; returns rows appended per layer (silver, fraud_metrics, merchant_analytics).
 
     Missing tables are created empty with their schemas first, so a pass over
     an empty bronze leaves every table present and reports zeros. Rejected
-    messages go to the quarantine layer, once per message id.
+    messages go to the quarantine layer, once per message id. ``id_table`` names
+    a bucketed index of silver's ids (:mod:`txnflow.sources.idindex`); the load
+    checks new ids against it and adds the ids it loads.
     """
     prepare(spark)
     as_of = parse_instant(as_of)
     for layer in ("bronze", "silver", "fraud_metrics", "merchant_analytics", "quarantine"):
         wh.ensure(layer)
 
+    known = id_index(spark, id_table) if id_table else wh.read("silver")
     load = build_silver(
-        wh.read("bronze", with_partition=True), wh.read("silver"), as_of, silver_lookback,
+        wh.read("bronze", with_partition=True), known, as_of, silver_lookback,
         dedupe_batch=dedupe_batch, on_error=on_error, persist=True,
     )
     try:
-        n_silver = _append_counted(wh, load.rows, "silver")
+        rows = materialise(load.rows)
+        n_silver = rows.count()
+        if n_silver:
+            wh.append(rows, "silver")
+            if id_table:
+                append_ids(rows, id_table)
         if on_error == "quarantine":
             # A message already set aside by an earlier pass is not set aside again.
             rejects = exclude_known(load.quarantine, wh.read("quarantine"), ["message_id"])
