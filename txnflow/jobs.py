@@ -374,22 +374,27 @@ def preview_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_rate_series_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fraud rate by hour, oldest first."""
     return reports.fraud_rate_series(table(spark, root, "fraud_hours_prior"))
 
 
 def volume_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
+    """Summed transactions and volume of the stored hourly table."""
     return reports.volume_scorecard(table(spark, root, "fraud_hours_prior"))
 
 
 def top_merchants_by_volume_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten merchants with the largest stored volume."""
     return reports.top_merchants_by_volume(table(spark, root, "merchant_hours_prior"), 10)
 
 
 def fraud_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged against legitimate transactions in the stored hourly table."""
     return reports.fraud_distribution(table(spark, root, "fraud_hours_prior"))
 
 
 def hourly_metrics_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 24 latest stored hourly rows, newest first."""
     return reports.hourly_metrics_table(table(spark, root, "fraud_hours_prior"), 24)
 
 
