@@ -229,9 +229,13 @@ def quarantine_reason_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exclude_known_transactions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed deliveries whose id silver does not hold."""
+    """Parsed deliveries whose id silver does not hold.
+
+    The input is all of bronze, so the join sort-merges without first counting
+    the new ids (counting would parse every payload twice).
+    """
     tx = parsing.parse_transactions(_bronze(spark, root), on_error="quarantine")
-    return J.exclude_known_transactions(tx, _silver(spark, root).select("transaction_id"))
+    return J.exclude_known_transactions(tx, _silver(spark, root).select("transaction_id"), broadcast_limit=0)
 
 
 def build_silver_job(spark: SparkSession, root: str) -> DataFrame:
