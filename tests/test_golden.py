@@ -19,7 +19,8 @@ def silver(spark):
     return build_silver(boundary_bronze(spark), None, AS_OF, lookback=None).rows.cache()
 
 
-def test_reference_sample_record(spark):
+def test_documented_example_transaction(spark):
+    """An unflagged 67.45 purchase at Amazon on a Monday afternoon, enriched end to end."""
     ts = utc(2024, 1, 15, 14, 32, 18, 123456)
     bronze = bronze_frame(spark, [(payload("s1", "user_0456", 67.45, "Amazon", ts, False), "m1", ts)])
     row = build_silver(bronze, None, AS_OF, lookback=None).rows.collect()[0]
