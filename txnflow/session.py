@@ -43,10 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     taken as configured. Only a local-mode session without the setting gets a
     fresh folder of its own, which is then registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            # Set as a session setting only: register it so reliable checkpoints can use it.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
