@@ -108,8 +108,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with its shard, under the law that shards are near equal in bytes.
 
     A row weighs the UTF-8 bytes of its text (none for null) plus 1. Equal texts
-    share a shard, so one text repeated in over a ``shards``-th of all bytes makes
-    its shard larger than the rest. Null texts are a group of their own.
+    share a shard, null counting as empty, so one text repeated in over a ``shards``-th of all bytes makes
+    its shard larger than the rest.
 
     Returns doc_id, size, text_crc32 (of the UTF-8 bytes, 0 for null), law, shard,
     slot (its number within the shard, from 0) and grown_shard (null: the law does
@@ -118,7 +118,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = stored(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.xxhash64("text").alias("_place")), "sizes")
+        F.crc32(text).alias("text_crc32"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("_place")), "sizes")
     return _sharded(rows, rows, shards).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
@@ -136,7 +136,7 @@ def _sharded(rows: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
 def add_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` with all their columns and shard and slot, as :func:`assign_shards` gives them."""
     rows = docs.withColumns({"size": (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long"),
-                             "_place": F.xxhash64("text")})
+                             "_place": F.xxhash64(F.coalesce("text", F.lit("")))})
     sizes = stored(rows.select("_place", "size"), "sizes")
     return _sharded(rows, sizes, shards).select(*docs.columns, "shard", "slot")
 

@@ -57,7 +57,7 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str =
     last_block = F.col("block") == F.floor((F.col("total") - 1) / block_tokens)
     scanned = (
         found.join(F.broadcast(table), "path")
-        .withColumn("last", F.coalesce(F.max(F.element_at("ends", -1)).over(before), F.lit(-1)))
+        .withColumn("last", F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before), F.lit(-1)))
         .withColumn("first_ordinal", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
         .withColumn("edges", F.concat(F.array("last"), "ends"))
         .withColumn("edges", F.when(last_block & (F.element_at("edges", -1) < F.col("total") - 1),
