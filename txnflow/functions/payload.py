@@ -26,31 +26,35 @@ from pyspark.sql import types as T
 from txnflow.functions.columns import as_column
 from txnflow.schemas import PAYLOAD_FIELDS
 
-CORRUPT = "_corrupt_record"
+RAW_PAYLOAD = T.StructType([T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS])
 
-RAW_PAYLOAD = T.StructType(
-    [T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS] + [T.StructField(CORRUPT, T.StringType())]
-)
-
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 # Quarantine reasons, in the order they are checked: the first that applies wins.
 REASONS = ("malformed_json", "missing_id", "missing_field", "bad_amount", "bad_timestamp", "bad_flag")
 
 # A finite decimal number written as text: sign, digits, optional fraction, optional exponent.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The ISO 8601 shape accepted for event times: date, T, clock, optional fraction, Z.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
+
+# How JSON writes numbers and booleans.
+BARE_VALUE = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false)\z"
 
 
 def raw_payload(data: Column | str) -> Column:
-    """The payload as a struct of text fields plus the corrupt-record column (set for non-objects)."""
-    return F.from_json(as_column(data), RAW_PAYLOAD, JSON_OPTIONS)
+    """The payload as a struct of text fields; null unless it is one JSON object and nothing more.
+
+    The parser stops at the end of the first value. Inside brackets, whatever
+    follows makes the array invalid or longer.
+    """
+    listed = F.from_json(F.concat(F.lit("["), as_column(data), F.lit("]")), T.ArrayType(RAW_PAYLOAD), JSON_OPTIONS)
+    return F.get(F.get(F.filter(F.array(listed), lambda a: F.size(a) == 1), 0), 0)
 
 
 def is_malformed(data: Column | str, raw: Column) -> Column:
     """The payload is null, is not JSON, or is JSON but not an object."""
-    return as_column(data).isNull() | raw.isNull() | raw[CORRUPT].isNotNull()
+    return as_column(data).isNull() | raw.isNull()
 
 
 def _is_container(data: Column, raw: Column, field: str) -> Column:
@@ -67,6 +71,15 @@ def is_missing(data: Column | str, raw: Column, field: str) -> Column:
     return raw[field].isNull() | _is_container(as_column(data), raw, field)
 
 
+def is_missing_id(data: Column | str, raw: Column) -> Column:
+    """The transaction id is missing, or a number or boolean rather than a string."""
+    text, data = raw["transaction_id"], as_column(data)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(data), "$.transaction_id", "variant"))
+    # Only an id that reads like one of these is looked up again.
+    bare = F.when(text.rlike(BARE_VALUE), F.coalesce(kind != "STRING", F.lit(False))).otherwise(F.lit(False))
+    return is_missing(data, raw, "transaction_id") | bare
+
+
 def amount_value(text: Column) -> Column:
     """The amount as a double, or null when the text is not a finite decimal number."""
     value = F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("double"))
@@ -94,7 +107,7 @@ def reject_reason(data: Column | str, raw: Column) -> Column:
         missing_other = m if missing_other is None else (missing_other | m)
     return (
         F.when(is_malformed(d, raw), F.lit("malformed_json"))
-        .when(is_missing(d, raw, "transaction_id"), F.lit("missing_id"))
+        .when(is_missing_id(d, raw), F.lit("missing_id"))
         .when(missing_other, F.lit("missing_field"))
         .when(amount_value(raw["amount"]).isNull(), F.lit("bad_amount"))
         .when(timestamp_value(raw["timestamp"]).isNull(), F.lit("bad_timestamp"))

@@ -288,7 +288,7 @@ def late_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
 def stale_gold_hours_job(spark: SparkSession, root: str) -> DataFrame:
     """Stored hours whose counts differ from silver today."""
     return audits.stale_gold_hours(table(spark, root, "fraud_hours_prior"),
-                                   G.rebuild_fraud_metrics(_silver(spark, root)))
+                                   A.hourly_fraud_rate(_silver(spark, root)))
 
 
 def gold_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:

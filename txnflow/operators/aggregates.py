@@ -115,18 +115,15 @@ def hourly_high_risk_users(silver: DataFrame, threshold: float = HIGH_RISK_THRES
     return pairs.groupBy(HOUR).agg(F.count("user_id").cast("long").alias("high_risk_users_count"))
 
 
-def hourly_high_risk_users_approx(
-    silver: DataFrame, threshold: float = HIGH_RISK_THRESHOLD, rsd: float = 0.01
-) -> DataFrame:
-    """Distinct high-risk users per hour estimated with HyperLogLog++ (``approx_count_distinct``).
-
-    The sketch keeps a fixed-size register array per hour, so memory does not
-    grow with the user base. At ``rsd=0.01`` the estimate is within a few percent
-    of the truth for almost every hour and exact for small counts, where HLL++
-    switches to linear counting.
+def hourly_high_risk_users_approx(silver: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:
+    """Distinct high-risk users per hour, estimated with HyperLogLog sketches.
+
+    A sketch has a fixed size, so memory does not grow with the user base. It
+    lists small numbers of users one by one, so those are exact.
     """
     risky = with_hour(silver).where(F.col("risk_score") >= F.lit(float(threshold)))
-    return risky.groupBy(HOUR).agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("high_risk_users_count"))
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(14)))
+    return risky.groupBy(HOUR).agg(users.cast("long").alias("high_risk_users_count"))
 
 
 def hourly_fraud_metrics(silver: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:

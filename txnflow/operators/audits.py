@@ -67,7 +67,7 @@ def redelivered_transactions(bronze: DataFrame) -> DataFrame:
     per = ided.groupBy("transaction_id").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_distinct("message_id").cast("long").alias("messages"),
-        F.count_distinct("data").cast("long").alias("payloads"),
+        F.count_distinct(F.sha2("data", 256)).cast("long").alias("payloads"),
         F.min("publish_time").alias("first_publish_time"),
         F.max("publish_time").alias("last_publish_time"),
     )

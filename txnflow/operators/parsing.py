@@ -103,7 +103,7 @@ def with_payload_id(bronze: DataFrame, name: str = "transaction_id") -> DataFram
     a string; the empty string counts as present.
     """
     raw, data = F.col(RAW), F.col("data")
-    has_id = ~P.is_malformed(data, raw) & ~P.is_missing(data, raw, "transaction_id")
+    has_id = ~P.is_malformed(data, raw) & ~P.is_missing_id(data, raw)
     parsed = computed_once(bronze, {RAW: P.raw_payload(data)})
     return computed_once(parsed, {name: F.when(has_id, raw["transaction_id"])}).drop(RAW)
 

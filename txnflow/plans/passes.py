@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from txnflow.functions.columns import parse_instant
 from txnflow.plans.gold import (
     FRAUD_KEYS,
+    MERCHANT_KEYS,
     POLICIES,
     build_fraud_metrics,
     build_merchant_analytics,
@@ -23,12 +24,12 @@ from txnflow.plans.gold import (
 )
 from txnflow.plans.silver import build_silver
 from txnflow.session import checkpoint_root, prepare
-from txnflow.sources.idindex import append_ids, id_index
+from txnflow.sources.idindex import append_ids, catch_up, id_index
 from txnflow.sources.warehouse import Warehouse
-from txnflow.operators.aggregates import hourly_fraud_metrics
+from txnflow.operators.aggregates import hourly_fraud_metrics, merchant_hourly_stats
 from txnflow.operators.filters import occurred_since
 from txnflow.operators.joins import exclude_known
-from txnflow.schemas import FRAUD_METRICS
+from txnflow.schemas import FRAUD_METRICS, MERCHANT_ANALYTICS
 
 APPENDED = T.StructType([T.StructField("layer", T.StringType()), T.StructField("rows_appended", T.LongType())])
 
@@ -70,6 +71,9 @@ def run_incremental_pass(
     for layer in ("bronze", "silver", "fraud_metrics", "merchant_analytics", "quarantine"):
         wh.ensure(layer)
 
+    if id_table:
+        checkpoint_root(spark)
+        catch_up(wh.read("silver"), id_table)
     known = id_index(spark, id_table) if id_table else wh.read("silver")
     load = build_silver(
         wh.read("bronze", with_partition=True), known, as_of, silver_lookback,
@@ -105,22 +109,25 @@ def run_refresh_pass(spark: SparkSession, wh: Warehouse, as_of=None, lookback: s
 
     Only the day partitions holding recomputed hours are rewritten, each with all
     of its rows; the new content is checkpointed before the overwrite because it
-    is computed from the files being replaced. Returns the whole table after the pass.
+    is computed from the files being replaced. Both gold tables are refreshed; returns the hourly one after the pass.
     """
     prepare(spark)
-    wh.ensure("fraud_metrics")
-    cutoff = refresh_cutoff(as_of, lookback)
-    silver = wh.read("silver", with_partition=True)
-    new = hourly_fraud_metrics(occurred_since(silver, cutoff, "0 seconds")).select(FRAUD_METRICS.fieldNames())
-    new = materialise(new)
-    if new.count():
-        days = materialise(refreshed_days(new, wh.read("fraud_metrics", with_partition=True), keys=FRAUD_KEYS))
-        wh.overwrite_days(days, "fraud_metrics")
+    silver = occurred_since(wh.read("silver", with_partition=True), refresh_cutoff(as_of, lookback), "0 seconds")
+    _refresh(wh, "fraud_metrics", hourly_fraud_metrics(silver).select(FRAUD_METRICS.fieldNames()), FRAUD_KEYS)
+    _refresh(wh, "merchant_analytics", merchant_hourly_stats(silver).select(MERCHANT_ANALYTICS.fieldNames()),
+             MERCHANT_KEYS)
     return wh.read("fraud_metrics")
 
 
+def _refresh(wh: Warehouse, layer: str, recomputed: DataFrame, keys: tuple[str, ...]) -> None:
+    wh.ensure(layer)
+    new = materialise(recomputed)
+    if not new.isEmpty():
+        wh.overwrite_days(materialise(refreshed_days(new, wh.read(layer, with_partition=True), keys=keys)), layer)
+
+
 def run_pass(spark: SparkSession, wh: Warehouse, as_of=None, policy: str = "first_write", **kw) -> DataFrame:
-    """An incremental pass; under ``refresh`` the fraud table is then refreshed over the gold look-back."""
+    """An incremental pass; under ``refresh`` both gold tables are then refreshed over the gold look-back."""
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
     appended = run_incremental_pass(spark, wh, as_of, **kw)
