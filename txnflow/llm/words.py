@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in pieces of about this many bytes, so that memory does not follow their length.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 # Rows are handed on in blocks of about this many bytes of text; a longer text makes a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 # Which capitals hash like small letters: A-Z, or also accented Latin ones. The latter rule makes some
 # letters of other scripts hash alike too, which suits searches but not exact counts.
