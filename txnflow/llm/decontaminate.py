@@ -135,8 +135,12 @@ def _matches(batch: pa.RecordBatch, items: Items) -> Iterator[tuple[int, dict[in
         at = np.minimum(np.searchsorted(items.keys, parts.hashes), len(items.keys) - 1)
         weight = np.where(items.keys[at] == parts.hashes, items.weights[at], 0.0)
         total = np.concatenate([[0.0], np.cumsum(weight)])
-        enough = total[parts.bounds[1:]] - total[parts.bounds[:-1]] >= SIMILARITY * items.totals.min() - 1e-9
-        for row in np.flatnonzero(enough & (block.counts >= SHINGLE_WORDS)):
+        # A window that matches lies in one of the longest item's length, which then weighs at least as much.
+        n = parts.counts
+        end = np.minimum(np.arange(len(weight)) + items.sizes.max(), np.repeat(parts.bounds[1:], n))
+        enough = total[end] - total[:-1] >= SIMILARITY * items.totals.min() - 1e-9
+        rows = np.unique(np.repeat(np.arange(len(n)), n)[enough])
+        for row in rows[block.counts[rows] >= SHINGLE_WORDS]:
             own = slice(parts.bounds[row], parts.bounds[row + 1])
             words = block.hashes[block.bounds[row]:block.bounds[row + 1]]
             if found := _search(items, words, parts.hashes[own], weight[own]):
