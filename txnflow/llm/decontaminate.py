@@ -112,19 +112,39 @@ def _search(items: Items, words: np.ndarray, parts: np.ndarray, weight: np.ndarr
         sizes.append(np.full(len(first), size))
     start, size = np.concatenate(starts), np.concatenate(sizes)
     end = np.minimum(start + size, len(words))
-    best: dict[int, tuple] = {}
+    windows: dict[int, list[int]] = {}
     for at in range(0, len(start), 4096):
         some = slice(at, at + 4096)
         for w, i in _candidates(items, _fingerprints(words, start[some], end[some]), size[some]):
-            a, b = int(start[at + w]), int(end[at + w])
-            own, first = np.unique(parts[a:b - SHINGLE_WORDS + 1], return_index=True)
-            own_weight = weight[a:b - SHINGLE_WORDS + 1][first]
-            shared = own_weight[np.isin(own, items.sets[i])].sum()
-            # Shingles that no item has weigh as much as one that a single item has.
-            union = items.totals[i] + np.where(own_weight > 0, own_weight, 1.0).sum() - shared
-            if shared >= SIMILARITY * union:
-                key = int(items.ids[i])
-                best[key] = max(best.get(key, (0.0, 0, 0)), (float(shared / union), -a, b - a))
+            windows.setdefault(i, []).append(at + w)
+    best: dict[int, tuple] = {}
+    for i, near in windows.items():
+        if found := _closest(items, i, parts, weight, start[near], end[near]):
+            key = int(items.ids[i])
+            best[key] = max(best.get(key, found), found)
+    return best
+
+
+def _closest(items: Items, i: int, parts: np.ndarray, weight: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple | None:
+    """Similarity, negated first word and length of the window most similar to item ``i``; None below ``SIMILARITY``."""
+    at, own_set = np.minimum(np.searchsorted(items.sets[i], parts), len(items.sets[i]) - 1), items.sets[i]
+    shared_weight = np.where(own_set[at] == parts, weight, 0.0)
+    total = np.concatenate([[0.0], np.cumsum(shared_weight)])
+    # What a window shares with the item, repeats included, bounds their similarity.
+    bound = (total[end - SHINGLE_WORDS + 1] - total[start]) / items.totals[i] + 1e-9
+    best = None
+    for w in np.argsort(-bound, kind="stable"):
+        if bound[w] < (best[0] if best else SIMILARITY):
+            break
+        a, b = int(start[w]), int(end[w])
+        _, first = np.unique(parts[a:b - SHINGLE_WORDS + 1], return_index=True)
+        shared = shared_weight[a + first].sum()
+        # Shingles that no item has weigh as much as one that a single item has.
+        own = weight[a + first]
+        union = items.totals[i] + np.where(own > 0, own, 1.0).sum() - shared
+        if shared >= SIMILARITY * union:
+            found = (float(shared / union), -a, b - a)
+            best = max(best, found) if best else found
     return best
 
 
