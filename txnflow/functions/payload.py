@@ -19,6 +19,8 @@ as a variant.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,9 @@ AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The ISO 8601 shape accepted for event times: date, T, clock, optional fraction, Z.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
+# The same, but with a space for the T, and an offset or nothing (UTC) for the Z.
+LENIENT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+
 # How JSON writes numbers and booleans.
 BARE_VALUE = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false)\z"
 
@@ -91,14 +96,23 @@ def timestamp_value(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp"))
 
 
+def lenient_timestamp_value(text: Column) -> Column:
+    """As :func:`timestamp_value`, for the wider wire shape; a time without an offset is UTC."""
+    zoned = F.when(text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(LENIENT_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
+
+
 def flag_value(text: Column) -> Column:
     """The fraud flag as a boolean, or null when it is not true/false."""
     low = F.lower(text)
     return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
 
 
-def reject_reason(data: Column | str, raw: Column) -> Column:
-    """The first quarantine reason that applies to a payload, or null when it is a valid transaction."""
+def reject_reason(data: Column | str, raw: Column, timestamp: Callable[[Column], Column] = timestamp_value) -> Column:
+    """The first quarantine reason that applies to a payload, or null when it is a valid transaction.
+
+    ``timestamp`` is the rule that reads event times.
+    """
     d = as_column(data)
     others = [f for f in PAYLOAD_FIELDS if f != "transaction_id"]
     missing_other = None
@@ -110,6 +124,6 @@ def reject_reason(data: Column | str, raw: Column) -> Column:
         .when(is_missing_id(d, raw), F.lit("missing_id"))
         .when(missing_other, F.lit("missing_field"))
         .when(amount_value(raw["amount"]).isNull(), F.lit("bad_amount"))
-        .when(timestamp_value(raw["timestamp"]).isNull(), F.lit("bad_timestamp"))
+        .when(timestamp(raw["timestamp"]).isNull(), F.lit("bad_timestamp"))
         .when(flag_value(raw["is_fraud_candidate"]).isNull(), F.lit("bad_flag"))
     )

@@ -110,6 +110,11 @@ def hourly_category_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return A.category_hourly_stats(_silver(spark, root))
 
 
+def user_hourly_velocity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users with more than two transactions in an hour."""
+    return A.user_hourly_velocity(_silver(spark, root), 2)
+
+
 def top_merchant_per_hour_job(spark: SparkSession, root: str) -> DataFrame:
     """Busiest merchant of each hour."""
     return A.top_merchant_per_hour(_silver(spark, root))
@@ -297,6 +302,21 @@ def gold_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
                                       table(spark, root, "merchant_hours_prior"))
 
 
+def quarantine_replay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined messages under a rule that reads more forms of event times."""
+    return audits.quarantine_replay(_bronze(spark, root), _silver(spark, root))
+
+
+def data_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of stored silver and gold that break a rule the loads should have kept."""
+    return audits.silver_quality(_silver(spark, root), "silver_history").unionAll(
+        audits.rate_quality(table(spark, root, "fraud_hours_prior"), "fraud_transactions", "total_transactions",
+                            "fraud_hours_prior")
+    ).unionAll(
+        audits.rate_quality(table(spark, root, "merchant_hours_prior"), "fraud_count", "transaction_count",
+                            "merchant_hours_prior"))
+
+
 # ---- wire format and landing -------------------------------------------------------------
 
 
@@ -428,3 +448,16 @@ def run_refresh_pass_job(spark: SparkSession, root: str) -> DataFrame:
     })
     return passes.run_refresh_pass(spark, wh, MONTH_END_RUN)
 
+
+def refresh_merchant_analytics_job(spark: SparkSession, root: str) -> DataFrame:
+    """The month-end refresh of the merchant table; the whole table after the pass."""
+    wh = _loaded_warehouse(spark, root, "merchant-refresh", {
+        "silver": "silver_history", "merchant_analytics": "merchant_hours_prior",
+    })
+    return passes.refresh_merchant_analytics(spark, wh, MONTH_END_RUN)
+
+
+def reenrich_silver_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored silver brought up to the current rules; the whole table after it."""
+    wh = _loaded_warehouse(spark, root, "reenrich", {"silver": "silver_history"})
+    return passes.reenrich_silver(spark, wh)

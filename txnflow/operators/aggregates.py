@@ -241,6 +241,17 @@ def category_hourly_stats(silver: DataFrame) -> DataFrame:
     )
 
 
+def user_hourly_velocity(silver: DataFrame, threshold: int = 2) -> DataFrame:
+    """Users with more than ``threshold`` transactions in an hour, with count and volume.
+
+    Ids compare as exact text, and repeated rows count each time.
+    """
+    agg = with_hour(silver).groupBy("user_id", HOUR).agg(
+        F.count(F.lit(1)).alias("transaction_count"), *money_parts(F.col("amount"), "volume"))
+    return agg.where(F.col("transaction_count") > threshold).select(
+        "user_id", HOUR, "transaction_count", money_total("volume").alias("total_volume"))
+
+
 def ingest_throughput(bronze: DataFrame, every: str = "1 minute", ts: str = "publish_time") -> DataFrame:
     """Messages per time window of publish time and the rate per second, for windows with any message."""
     from txnflow.functions.columns import parse_interval

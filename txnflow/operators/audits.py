@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.functions import payload as P
 from txnflow.functions.timefeatures import utc_date
 from txnflow.operators import parsing
+from txnflow.operators.enrich import DERIVED, outdated, with_rules
 from txnflow.operators.filters import published_since
 from txnflow.operators.joins import broadcast_key_limit
 
@@ -146,3 +150,59 @@ def late_deliveries(bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("message_count"),
         F.max(delay).alias("max_delay_seconds"),
     )
+
+
+def quarantine_replay(
+    bronze: DataFrame,
+    silver: DataFrame,
+    timestamp: Callable[[Column], Column] = P.lenient_timestamp_value,
+) -> DataFrame:
+    """What a changed rule for event times would do to every quarantined message; nothing is loaded.
+
+    ``outcome`` is ``rejected`` (``new_reason`` says why), ``known`` (silver holds the
+    id) or ``loads``. Several messages with one new id all load.
+    """
+    raw = F.col(parsing.RAW)
+    held = parsing.with_payload(bronze).where(F.col(parsing.REASON).isNotNull())
+    again = parsing.computed_once(held, {"new_reason": P.reject_reason("data", raw, timestamp)})
+    passes = F.col("new_reason").isNull()
+    again = again.select(
+        "message_id", "publish_time", F.col(parsing.REASON).alias("old_reason"), "new_reason",
+        F.when(passes, raw["transaction_id"]).alias("transaction_id"),
+        F.when(passes, timestamp(raw["timestamp"])).alias("transaction_timestamp"),
+    )
+    known = silver.select("transaction_id").distinct().withColumn("known", F.lit(True))
+    outcome = F.when(~passes, "rejected").when(F.col("known"), "known").otherwise("loads")
+    return again.join(known, "transaction_id", "left").select(
+        "message_id", "publish_time", "old_reason", "new_reason", outcome.alias("outcome"),
+        "transaction_id", "transaction_timestamp")
+
+
+def _checks(totals: DataFrame, table: str, checks: Sequence[str]) -> DataFrame:
+    """One row per check from a single row with ``rows`` and a count of failed rows per check."""
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("check_name"),
+                 count("rows").alias("rows_checked"), count(c).alias("rows_failed")) for c in checks])))
+
+
+def silver_quality(silver: DataFrame, table: str = "silver") -> DataFrame:
+    """Silver rows that share an id with another row, or whose derived columns are not what the rules give today.
+
+    Silver is read once: failures are counted per id, then added up.
+    """
+    now = with_rules(silver.select(*[F.col(c).alias(f"stored_{c}") for c in DERIVED], "transaction_id", "merchant",
+                                   "is_fraud_candidate", "amount", "transaction_timestamp"))
+    per_id = now.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(outdated(f"stored_{c}", F.col(c))).alias(c) for c in DERIVED])
+    repeated = F.when(F.col("transaction_id").isNotNull() & (F.col("rows") > 1), F.col("rows"))
+    totals = per_id.agg(F.sum(repeated).alias("unique_id"), *[F.sum(c).alias(c) for c in ("rows", *DERIVED)])
+    return _checks(totals, table, ("unique_id", *DERIVED))
+
+
+def rate_quality(gold: DataFrame, flagged: str, total: str, table: str) -> DataFrame:
+    """Gold rows whose stored fraud rate is not ``flagged`` / ``total``, to nine decimals, or whose total is 0."""
+    rate = F.try_divide(F.col(flagged).cast("double"), F.col(total).cast("double"))
+    right = F.coalesce(F.abs(F.col("fraud_rate") - rate) <= 1e-9, F.lit(False))
+    return _checks(gold.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~right).alias("fraud_rate")),
+                   table, ("fraud_rate",))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions import rules as R
@@ -23,23 +23,40 @@ def stamp_ingestion(df: DataFrame, as_of=None) -> DataFrame:
     return df.withColumn("ingestion_timestamp", instant_literal(as_of))
 
 
-def enrich(
+def with_rules(
     tx: DataFrame,
-    as_of=None,
     categories: Sequence[tuple[str, Sequence[str]]] = R.MERCHANT_CATEGORIES,
     risk_rules=R.RISK_RULES,
     buckets=R.AMOUNT_BUCKETS,
 ) -> DataFrame:
-    """Typed transactions to silver rows, in silver column order."""
-    out = tx.withColumns(
+    """``tx`` with every column that the rules derive, replacing those it has."""
+    return add_time_features(tx.withColumns(
         {
             "merchant_category": R.categorize_merchant("merchant", categories),
             "risk_score": R.score_risk("is_fraud_candidate", "amount", risk_rules),
             "amount_bucket": R.bucket_amount("amount", buckets),
         }
-    )
-    out = stamp_ingestion(add_time_features(out), as_of)
-    return out.select(SILVER.fieldNames())
+    ))
+
+
+def enrich(
+    tx: DataFrame,
+    as_of=None,
+    categories: Sequence[tuple[str, Sequence[str]]] = R.MERCHANT_CATEGORIES,
+    risk_rules=R.RISK_RULES,
+    buckets=R.AMOUNT_BUCKETS,
+) -> DataFrame:
+    """Typed transactions to silver rows, in silver column order."""
+    return stamp_ingestion(with_rules(tx, categories, risk_rules, buckets), as_of).select(SILVER.fieldNames())
+
+
+# Silver columns that the rules derive from the others.
+DERIVED = ("merchant_category", "risk_score", "amount_bucket", "hour_of_day", "day_of_week")
+
+
+def outdated(column: str, current: Column) -> Column:
+    """The stored derived ``column`` is null or differs from what the rules give today."""
+    return F.col(column).isNull() | ~F.col(column).eqNullSafe(current)
 
 
 def distinct_categories(df: DataFrame, categories=R.MERCHANT_CATEGORIES) -> DataFrame:

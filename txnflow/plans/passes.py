@@ -9,7 +9,11 @@ recomputing the load, and a lost executor cannot make them disagree.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnflow.functions.columns import parse_instant
@@ -25,11 +29,12 @@ from txnflow.plans.gold import (
 from txnflow.plans.silver import build_silver
 from txnflow.session import checkpoint_root, prepare
 from txnflow.sources.idindex import append_ids, catch_up, id_index
-from txnflow.sources.warehouse import Warehouse
+from txnflow.sources.warehouse import PARTITIONING, Warehouse
 from txnflow.operators.aggregates import hourly_fraud_metrics, merchant_hourly_stats
+from txnflow.operators.enrich import DERIVED, outdated, with_rules
 from txnflow.operators.filters import occurred_since
 from txnflow.operators.joins import exclude_known
-from txnflow.schemas import FRAUD_METRICS, MERCHANT_ANALYTICS
+from txnflow.schemas import FRAUD_METRICS, MERCHANT_ANALYTICS, SILVER
 
 APPENDED = T.StructType([T.StructField("layer", T.StringType()), T.StructField("rows_appended", T.LongType())])
 
@@ -112,13 +117,46 @@ def run_refresh_pass(spark: SparkSession, wh: Warehouse, as_of=None, lookback: s
     is computed from the files being replaced. Both gold tables are refreshed; returns the hourly one after the pass.
     """
     prepare(spark)
-    silver = occurred_since(wh.read("silver", with_partition=True), refresh_cutoff(as_of, lookback), "0 seconds")
+    silver = _refreshed_silver(wh, as_of, lookback)
     _refresh(wh, "fraud_metrics", hourly_fraud_metrics(silver).select(FRAUD_METRICS.fieldNames()), FRAUD_KEYS)
-    _refresh(wh, "merchant_analytics", merchant_hourly_stats(silver).select(MERCHANT_ANALYTICS.fieldNames()),
-             MERCHANT_KEYS)
+    refresh_merchant_analytics(spark, wh, as_of, lookback)
     return wh.read("fraud_metrics")
 
 
+def refresh_merchant_analytics(spark: SparkSession, wh: Warehouse, as_of=None, lookback: str = "24 hours") -> DataFrame:
+    """The merchant half of a refresh pass; the whole merchant table after it.
+
+    A recomputed merchant-hour replaces the stored rows of that merchant and hour, whatever their category.
+    """
+    prepare(spark)
+    recomputed = merchant_hourly_stats(_refreshed_silver(wh, as_of, lookback))
+    _refresh(wh, "merchant_analytics", recomputed.select(MERCHANT_ANALYTICS.fieldNames()), MERCHANT_KEYS)
+    return wh.read("merchant_analytics")
+
+
+def _refreshed_silver(wh: Warehouse, as_of, lookback: str) -> DataFrame:
+    return occurred_since(wh.read("silver", with_partition=True), refresh_cutoff(as_of, lookback), "0 seconds")
+
+
+def reenrich_silver(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Derive silver's rule columns anew and store what changed; the whole silver table after it.
+
+    Only day partitions with a changed row are rewritten, each with all of its
+    rows and every other column as stored. A second run finds nothing to change.
+    """
+    prepare(spark)
+    day, _ = PARTITIONING["silver"]
+    stored = wh.read("silver", with_partition=True)
+    now = with_rules(stored.withColumnsRenamed({c: f"stored_{c}" for c in DERIVED}))
+    changed = reduce(or_, [outdated(f"stored_{c}", F.col(c)) for c in DERIVED])
+    days = materialise(now.where(changed).select(day).distinct())
+    if not days.isEmpty():
+        # One row a day at most.
+        rows = with_rules(stored.join(F.broadcast(days), day, "left_semi"))
+        wh.overwrite_days(materialise(rows.select(SILVER.fieldNames())), "silver")
+    return wh.read("silver")
+
+
 def _refresh(wh: Warehouse, layer: str, recomputed: DataFrame, keys: tuple[str, ...]) -> None:
     wh.ensure(layer)
     new = materialise(recomputed)
