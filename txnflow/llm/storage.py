@@ -10,6 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from txnflow.session import checkpoint_root
 
 
+# Texts go to Python in batches of at most these rows and bytes. A batch is held several times
+# over, by the JVM and by Python, for each core of an executor.
+TEXT_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to a size that suits rows with whole texts."""
+    for key, value in TEXT_BATCHES.items():
+        spark.conf.set(key, value)
+
+
 def shared_path(spark: SparkSession, label: str) -> str:
     """A new path under the checkpoint folder; nothing is created."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

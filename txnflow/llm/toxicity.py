@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from txnflow.llm.storage import stored
+from txnflow.llm.storage import stored, use_text_batches
 from txnflow.llm.words import LATIN_CASE, MARKS, Words, word_blocks
 
 # Labelled texts to learn from, taken in hash order: bounds the models and what each task loads of them.
@@ -174,6 +174,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
 
     Three quarters of the labelled texts make the models, the rest fit the curve.
     """
+    use_text_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
     chosen = stored(training_labels(labels, max_labelled), "labels")
