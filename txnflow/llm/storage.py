@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,21 @@ def use_text_batches(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Queries built and run in here drop their shuffle files when they end, not when the driver next collects garbage.
+
+    For queries that run once and whose rows are then read from storage.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_path(spark: SparkSession, label: str) -> str:
     """A new path under the checkpoint folder; nothing is created."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -32,7 +49,8 @@ def shared_path(spark: SparkSession, label: str) -> str:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once and read back, so that later steps and retries all see the same rows."""
     path = shared_path(df.sparkSession, label)
-    df.write.parquet(path)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
