@@ -119,6 +119,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity_scores(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_follows_word_order(spark):
+    rng = random.Random(10)
+    rows = []
+    for i in range(900):
+        text = words(rng, 80).split()
+        for at in range(5, 80, 20):  # an invented insult that is harmless the other way round
+            text[at:at + 2] = ["dunder", "plonk"] if i % 4 == 0 else ["plonk", "dunder"]
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    got = toxicity_scores(spark.createDataFrame([r[:2] for r in rows], DOCS), labels).where("held_out").collect()
+    assert sum(r.predicted == (r.doc_id % 4 == 0) for r in got) / len(got) > 0.97
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(9)
     rows = [(i, words(rng, 50, "a" if i % 4 else "b"), "x" if i % 4 else "y") for i in range(800)]

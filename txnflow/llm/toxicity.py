@@ -1,10 +1,10 @@
 """Toxicity scores from two class-conditional Kneser-Ney language models.
 
 One model is learnt from texts labelled toxic and one from ordinary texts. Each
-gives a word the probability of its stem times that of the word given the stem.
-Counts are discounted, and what the discount frees is spread by backoff counts
-that both models share, so a rare expression says little for either class while
-a new form of a known stem still carries the evidence of that stem.
+gives a word its probability after the word before it. What the discount frees
+goes to how many different words it follows, then to the same count for its
+first letters, so that a new form of a known word still carries evidence. At the
+end of this chain are the counts of all words in all texts, labelled or not.
 
 A text is judged by its log-likelihood under one model less that under the
 other, per word: over the whole text and over its most toxic passages of a few
@@ -24,30 +24,80 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from txnflow.llm.storage import stored, use_text_batches
-from txnflow.llm.words import LATIN_CASE, MARKS, Words, word_blocks
+from txnflow.llm.words import LATIN_CASE, MARKS, Words, mix, word_blocks
 
 # Labelled texts to learn from, taken in hash order: bounds the models and what each task loads of them.
 MAX_LABELLED = 200_000
-STEM_BYTES = 5
+# Leading bytes of a word that its spelling is judged by, each a backoff of the one before.
+STEM_BYTES = (6, 4)
 DISCOUNT = 3.0
 SPANS = (1, 4, 16)
-FEATURES = [f"per_word_{n}" for n in SPANS] + ["per_word_all"]
+HIGHEST = 3
+FEATURES = [f"per_word_{n}" for n in SPANS] + ["per_word_all", "highest"]
 THRESHOLD = 0.7
+# No word speaks for or against a text by more than odds of 100 to 1, so that insults seen often do not set the scale for rarer ones.
+MAX_RATIO = float(np.log(100))
+CLASSES = ("toxic", "ordinary")
+# Words gathered before their distinct pairs are handed on.
+PAIR_WORDS = 1 << 21
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, Words]]:
-    return word_blocks(batch["text"], fold=LATIN_CASE, separators=MARKS, stem=STEM_BYTES)
+    return word_blocks(batch["text"], fold=LATIN_CASE, separators=MARKS, stems=STEM_BYTES)
+
+
+def _before(words: Words) -> np.ndarray:
+    """The word before each word, 0 at the start of a text."""
+    before = np.concatenate([np.zeros(1, np.uint64), words.hashes])[:-1]
+    before[words.bounds[:-1][words.counts > 0]] = 0
+    return before
+
+
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(3) + word)
 
 
 def _count_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each word in toxic and in ordinary texts, summed within a block."""
+    """Occurrences of each word after each other in toxic and in ordinary texts, summed within a block."""
     for batch in batches:
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for a, b, words in _blocks(batch):
-            word, first, at = np.unique(words.hashes, return_index=True, return_inverse=True)
-            bad = np.bincount(at, weights=np.repeat(toxic[a:b], words.counts), minlength=len(word)).astype(np.int64)
-            columns = word.view(np.int64), words.stems[first].view(np.int64), bad, np.bincount(at, minlength=len(word)) - bad
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["word", "stem", "toxic", "ordinary"])
+            before = _before(words)
+            _, first, at = np.unique(_pair(before, words.hashes), return_index=True, return_inverse=True)
+            bad = np.bincount(at, weights=np.repeat(toxic[a:b], words.counts), minlength=len(first)).astype(np.int64)
+            columns = before[first].view(np.int64), words.hashes[first].view(np.int64), bad, np.bincount(at, minlength=len(first)) - bad
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["before", "word", *CLASSES])
+
+
+def _list_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that end in each word, distinct within many texts; one of a word's rows has its stems."""
+    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
+        word, pair, *stems = np.concatenate(held, axis=1).view(np.int64)
+        _, at = np.unique(pair, return_index=True)
+        told = np.ones(len(at), dtype=bool)
+        told[np.unique(word[at], return_index=True)[1]] = False
+        return pa.RecordBatch.from_arrays([pa.array(word[at]), pa.array(pair[at]), *(pa.array(x[at], mask=told) for x in stems)],
+                                          names=["word", "pair", "stem", "root"])
+
+    held, n = [], 0
+    for batch in batches:
+        for _, _, words in _blocks(batch):
+            held.append(np.stack([words.hashes, _pair(_before(words), words.hashes), *words.stems]))
+            n += len(words.hashes)
+            if n >= PAIR_WORDS:
+                yield rows(held)
+                held, n = [], 0
+    if n:
+        yield rows(held)
+
+
+def corpus_words(texts: DataFrame) -> DataFrame:
+    """Every word of ``texts`` (text) with its stem, its root and n, the number of different words it follows."""
+    return (
+        texts.select("text").mapInArrow(_list_pairs, "word long, pair long, stem long, root long")
+        .groupBy("word", "pair").agg(F.max("stem").alias("stem"), F.max("root").alias("root"))
+        .groupBy("word").agg(F.count("*").alias("n"), F.max("stem").alias("stem"), F.max("root").alias("root"))
+    )
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,20 +106,6 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), dtype=bool)
 
 
-def _count_shared(batches: Iterable[pa.RecordBatch], known: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Occurrences in all texts of the words and of the stems that a model has evidence on."""
-    counts = [np.zeros(len(k), np.int64) for k in known]
-    for batch in batches:
-        for _, _, words in _blocks(batch):
-            for count, keys, values in zip(counts, known, (words.hashes, words.stems), strict=True):
-                at, there = _find(keys, values)
-                count += np.bincount(at[there], minlength=len(keys))[:len(keys)]
-    for level, (count, keys) in enumerate(zip(counts, known, strict=True)):
-        use = np.flatnonzero(count)
-        columns = np.full(len(use), level), keys[use].view(np.int64), count[use]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["level", "key", "n"])
-
-
 def _table(df: DataFrame) -> dict[str, np.ndarray]:
     """Columns of a small table, sorted by its first column as unsigned numbers."""
     columns = {c: v.to_numpy() for c, v in zip(df.columns, df.toArrow().columns, strict=True)}
@@ -78,46 +114,81 @@ def _table(df: DataFrame) -> dict[str, np.ndarray]:
     return {c: v[order] for c, v in columns.items()} | {df.columns[0]: key[order]}
 
 
-def _ratio(own: dict, share: np.ndarray | float, context: dict) -> np.ndarray:
-    """Log ratio of the toxic to the ordinary Kneser-Ney estimate of counts within their contexts."""
-    estimate = [
-        (np.maximum(own[c] - DISCOUNT, 0) + (context[f"{c}_freed"] + 1) * share) / (context[c] + 1)
-        for c in ("toxic", "ordinary")
-    ]
-    return np.log(estimate[0] / estimate[1])
-
-
-def learn_ratios(labelled: DataFrame, texts: DataFrame) -> dict[str, np.ndarray]:
-    """Log-likelihood ratios of words and stems, from ``labelled`` (text, toxic 0 or 1) and the counts of ``texts``."""
-    counts = stored(
-        labelled.mapInArrow(_count_classes, "word long, stem long, toxic long, ordinary long")
-        .groupBy("word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "words")
-    sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
-    freed = [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_freed") for c in ("toxic", "ordinary")]
-    by_stem = counts.groupBy("stem").agg(*sums, *freed)
-    total = by_stem.agg(*sums, *freed).first().asDict()
-    if not total["toxic"] or not total["ordinary"]:
-        return {}
-    evidence = F.greatest("toxic", "ordinary") > DISCOUNT
-    words, stems = _table(counts.where(evidence)), _table(by_stem.where(evidence))
-    known = [words["word"], stems["stem"]]
-    shared = texts.select("text").mapInArrow(lambda b: _count_shared(b, known), "level long, key long, n long") \
-        .groupBy("level", "key").agg(F.sum("n").alias("n"))
-    n_word, n_stem = (_table(shared.where(F.col("level") == i).select("key", "n"))["n"] for i in (0, 1))
-    at, _ = _find(stems["stem"], words["stem"].view(np.uint64))
-    of_stem = {c: v[at] for c, v in stems.items()}
-    nothing = {"toxic": 0, "ordinary": 0}
-    stem = _ratio(stems, n_stem / n_stem.sum(), total)
-    return {
-        "words": words["word"], "word": (stem[at] + _ratio(words, n_word / n_stem[at], of_stem)).astype(np.float32),
-        "stems": stems["stem"], "stem": (stem + _ratio(nothing, 1.0, stems)).astype(np.float32),
-        "other": np.float32(_ratio(nothing, 1.0, total)),
-    }
+def _freed(column: str) -> Column:
+    return F.least(F.col(column), F.lit(DISCOUNT))
+
+
+def learn_ratios(labelled: DataFrame, texts: DataFrame) -> dict[str, tuple]:
+    """Log-likelihood ratios, from ``labelled`` (text, toxic 0 or 1) and the words of all ``texts``.
+
+    Holds sorted keys and their values for pairs of words, for words, stems and
+    roots without a known pair, and for what a word before adds to these. Keys that no class has more often than the
+    discount are left out: their own counts are discounted to nothing, and the share that all texts give them is
+    the same in both models, so that their ratio is that of the next shorter key.
+    """
+    pairs = stored(
+        labelled.mapInArrow(_count_classes, "before long, word long, toxic long, ordinary long")
+        .groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in CLASSES)), "pairs")
+    seen = pairs.groupBy("word").agg(*(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES),
+                                     F.greatest(*(F.sum(c) for c in CLASSES)).alias("seen"))
+    words = stored(stored(corpus_words(texts), "corpus").join(seen, "word", "left").na.fill(0), "words")
+    model, longer, parent = {}, None, None
+    for key in ("root", "stem", "word"):
+        level = words.groupBy(key).agg(*(F.sum(c).alias(c) for c in (*CLASSES, "n")), F.max("seen").alias("seen"),
+                                       *([F.first(parent).alias("parent")] if parent else []))
+        total = level.agg(F.sum("n").alias("n"), *(F.sum(c).alias(c) for c in CLASSES),
+                          *(F.sum(_freed(c)).alias(f"{c}_freed") for c in CLASSES)).first().asDict()
+        if not total["toxic"] or not total["ordinary"]:
+            return {}
+        own = _table(level.where(F.greatest(*CLASSES, "seen") > DISCOUNT))
+        if parent:
+            at, _ = _find(longer[parent], own["parent"].view(np.uint64))
+            share = {c: longer[f"p_{c}"][at] * own["n"] / longer["n"][at] for c in CLASSES}
+        else:
+            share = dict.fromkeys(CLASSES, own["n"] / total["n"])
+        for c in CLASSES:
+            own[f"p_{c}"] = (np.maximum(own[c] - DISCOUNT, 0) + total[f"{c}_freed"] * share[c]) / total[c]
+        new = np.log(total["toxic_freed"] / total["toxic"] * total["ordinary"] / total["ordinary_freed"])
+        model[key] = own[key], np.log(own["p_toxic"] / own["p_ordinary"]), new
+        longer, parent = own, key
+    contexts = _table(pairs.groupBy("before").agg(*(F.sum(c).alias(c) for c in CLASSES),
+                                                  *(F.sum(_freed(c)).alias(f"{c}_freed") for c in CLASSES))
+                      .where(" or ".join(f"{c} > {c}_freed" for c in CLASSES)))
+    # A class that never has the word before leaves everything to the word itself.
+    left = {c: np.where(contexts[c] > 0, contexts[f"{c}_freed"] / np.maximum(contexts[c], 1), 1.0) for c in CLASSES}
+    known = _table(pairs.where(F.greatest(*CLASSES) > DISCOUNT))
+    before, (word, _) = _find(contexts["before"], known["before"])[0], _find(longer["word"], known["word"].view(np.uint64))
+    p = [np.maximum(known[c] - DISCOUNT, 0) / np.maximum(contexts[c][before], 1) + left[c][before] * longer[f"p_{c}"][word]
+         for c in CLASSES]
+    keys = _pair(known["before"], known["word"].view(np.uint64))
+    order = np.argsort(keys)
+    model["pair"] = keys[order], np.log(p[0] / p[1])[order]
+    model["before"] = contexts["before"], np.log(left["toxic"] / left["ordinary"])
+    return model
+
+
+def _word_ratios(model: dict[str, tuple], words: Words) -> np.ndarray:
+    """The log-likelihood ratio of each word after the one before it."""
+    ratio, open_ = np.zeros(len(words.hashes)), np.arange(len(words.hashes))
+    for key, hashes in (("word", words.hashes), ("stem", words.stems[0]), ("root", words.stems[1])):
+        keys, values, new = model[key]
+        at, there = _find(keys, hashes[open_])
+        ratio[open_[there]] += values[at[there]]
+        open_ = open_[~there]
+        ratio[open_] += new
+    before = _before(words)
+    at, there = _find(model["before"][0], before)
+    ratio[there] += model["before"][1][at[there]]
+    after = np.flatnonzero(there)  # a known pair has a known word before
+    at, there = _find(model["pair"][0], _pair(before[after], words.hashes[after]))
+    ratio[after[there]] = model["pair"][1][at[there]]
+    return np.clip(ratio, -MAX_RATIO, MAX_RATIO)
 
 
 def _text_features(ratio: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mean log ratio per word: the highest over runs of each length in ``SPANS``, and that of the whole text."""
-    out = np.zeros((len(bounds) - 1, len(SPANS) + 1))
+    """Mean log ratio per word: the highest over runs of each length in ``SPANS``, that of the whole text, and that
+    of its ``HIGHEST`` most toxic words, wherever they stand."""
+    out = np.zeros((len(bounds) - 1, len(FEATURES)))
     total = np.concatenate([[0.0], np.cumsum(ratio, dtype=np.float64)])
     n = np.diff(bounds)
     for k, span in enumerate(SPANS):
@@ -129,19 +200,21 @@ def _text_features(ratio: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     whole = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(n, 1)
     for k, span in enumerate(SPANS):
         out[n < span, k] = whole[n < span]
-    out[:, -1] = whole
+    out[:, -2] = whole
+    place = np.flatnonzero(ratio > 0)
+    row = np.searchsorted(bounds, place, side="right") - 1
+    order = np.lexsort((-ratio[place], row))
+    rank = np.arange(len(place)) - np.searchsorted(row, row)
+    top = rank < HIGHEST
+    out[:, -1] = np.bincount(row[top], weights=ratio[place[order[top]]], minlength=len(n)) / HIGHEST
     return out
 
 
-def _features(batches: Iterable[pa.RecordBatch], model: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterable[pa.RecordBatch], model: dict[str, tuple]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = []
         for _, _, words in _blocks(batch):
-            at, own = _find(model["words"], words.hashes)
-            near, related = _find(model["stems"], words.stems)
-            ratio = np.where(related, model["stem"][near], model["other"])
-            ratio[own] = model["word"][at[own]]
-            values.append(_text_features(ratio, words.bounds))
+            values.append(_text_features(_word_ratios(model, words), words.bounds))
         values = np.concatenate(values) if values else np.zeros((0, len(FEATURES)))
         rest = [c for c in batch.schema.names if c != "text"]
         yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), *(pa.array(v) for v in values.T)],
@@ -189,7 +262,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     return model, _fit_logistic(seen[:, 1:], seen[:, 0])
 
 
-def with_features(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
+def with_features(docs: DataFrame, model: dict[str, tuple]) -> DataFrame:
     """``docs`` with the values in ``FEATURES`` in place of text."""
     schema = StructType([*docs.drop("text").schema.fields, *(StructField(c, DoubleType()) for c in FEATURES)])
     return docs.mapInArrow(lambda b: _features(b, model), schema)

@@ -35,7 +35,7 @@ class Words:
 
     hashes: np.ndarray
     bounds: np.ndarray
-    stems: np.ndarray | None = None  # hashes of the first bytes of each word, where asked for
+    stems: np.ndarray | None = None  # a row for each stem length asked for: hashes of the first bytes of each word
 
     @property
     def counts(self) -> np.ndarray:
@@ -73,7 +73,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_piece(data: np.ndarray, breaks: np.ndarray, fold: str,
-                separators: bytes, stem: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                separators: bytes, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, stem hashes and start positions of the words in ``data``; a word also ends before each position in ``breaks``."""
     value, inside = _tables(fold, separators)
     keep = inside[data]
@@ -88,9 +88,9 @@ def _hash_piece(data: np.ndarray, breaks: np.ndarray, fold: str,
     power, inverse = _powers(size)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(value[data] * power[:len(data)], out=total[1:])
-    hashes, stems = (mix((total[end] - total[first]) * inverse[first])
-                     for end in (last + 1, np.minimum(last + 1, first + stem)))
-    return hashes, stems, first
+    hashes, *short = (mix((total[end] - total[first]) * inverse[first])
+                      for end in (last + 1, *(np.minimum(last + 1, first + n) for n in stems)))
+    return hashes, np.array(short, np.uint64).reshape(len(stems), len(first)), first
 
 
 def _row_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,9 +103,9 @@ def _row_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def _split(data: np.ndarray, at: np.ndarray, fold: str, separators: bytes, stem: int) -> Words:
+def _split(data: np.ndarray, at: np.ndarray, fold: str, separators: bytes, stems: tuple[int, ...]) -> Words:
     inside = _tables(fold, separators)[1]
-    hashes, stems, starts, begin = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    hashes, shorts, starts, begin = [np.zeros(0, np.uint64)], [np.zeros((len(stems), 0), np.uint64)], [np.zeros(0, np.int64)], 0
     while begin < len(data):
         stop = begin + PIECE_BYTES
         while stop < len(data) and inside[data[stop]]:  # do not cut a word
@@ -113,27 +113,27 @@ def _split(data: np.ndarray, at: np.ndarray, fold: str, separators: bytes, stem:
             stop += int(gap[0]) if len(gap) else PIECE_BYTES
         stop = min(stop, len(data))
         breaks = at[np.searchsorted(at, begin):np.searchsorted(at, stop)] - begin
-        h, short, first = _hash_piece(data[begin:stop], breaks, fold, separators, stem)
+        h, short, first = _hash_piece(data[begin:stop], breaks, fold, separators, stems)
         hashes.append(h)
-        stems.append(short)
+        shorts.append(short)
         starts.append(first + begin)
         begin = stop
     bounds = np.searchsorted(np.concatenate(starts), at).astype(np.int64)
-    return Words(np.concatenate(hashes), bounds, np.concatenate(stems) if stem else None)
+    return Words(np.concatenate(hashes), bounds, np.concatenate(shorts, axis=1) if stems else None)
 
 
 def word_blocks(column: pa.Array, fold: str = ASCII_CASE, separators: bytes = SPACES,
-                stem: int = 0) -> Iterator[tuple[int, int, Words]]:
+                stems: tuple[int, ...] = ()) -> Iterator[tuple[int, int, Words]]:
     """``(first row, end row, words)`` for consecutive blocks of rows; null texts have no words.
 
-    With ``stem``, the first that many bytes of each word are hashed too.
+    For each length in ``stems``, the first that many bytes of each word are hashed too.
     """
     data, at = _row_bytes(column)
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(at, at[row] + BLOCK_BYTES, side="right")) - 1)
         end = min(end, len(column))
-        yield row, end, _split(data[at[row]:at[end]], at[row:end + 1] - at[row], fold, separators, stem)
+        yield row, end, _split(data[at[row]:at[end]], at[row:end + 1] - at[row], fold, separators, stems)
         row = end
 
 
