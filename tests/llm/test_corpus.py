@@ -13,7 +13,7 @@ from txnflow.llm.decontaminate import benchmark_matches, without_matches
 from txnflow.llm.mixing import mix_domains, repeat_documents
 from txnflow.llm.sharding import add_shards, assign_shards, smallest_capacity
 from txnflow.llm.tokencounts import count_tokens
-from txnflow.llm.toxicity import toxicity_scores, without_toxic
+from txnflow.llm.toxicity import corpus_words, toxicity_scores, without_toxic
 from txnflow.llm.warc import archive_pages_job, read_records, write_archives
 
 DOCS = "doc_id long, text string"
@@ -132,6 +132,14 @@ def test_toxicity_follows_word_order(spark):
     assert sum(r.predicted == (r.doc_id % 4 == 0) for r in got) / len(got) > 0.97
 
 
+def test_every_word_of_all_texts_is_counted(spark):
+    texts = ["a b a b c", "c b rare", None, "", "rare"]
+    got = corpus_words(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)).collect()
+    # Words before a: start, b. Before b: a, c. Before c: b, start. Before rare: b, start.
+    assert sorted(r.n for r in got) == [2, 2, 2, 2]
+    assert all(r.stem is not None and r.root is not None for r in got)
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(9)
     rows = [(i, words(rng, 50, "a" if i % 4 else "b"), "x" if i % 4 else "y") for i in range(800)]
