@@ -76,6 +76,17 @@ def test_shards(spark):
     assert add_shards(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_shards_beside_a_large_group_are_even(spark):
+    rng = random.Random(11)
+    rows = [(i, words(rng, 40)) for i in range(2000)]
+    size = sum(len(t) + 1 for _, t in rows)
+    for hot in ("one", "other"):  # at different places of the order
+        text = hot * 30
+        copies = [(i, text) for i in range(size // 2 // len(text))]
+        got = assign_shards(spark.createDataFrame(rows + copies, DOCS)).toPandas().groupby("shard")["size"].sum().sort_values()
+        assert len(got) == 8 and got.iloc[-2] < 1.5 * size / 7
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(7)
     items = [(i, words(rng, rng.choice([15, 30, 57]))) for i in range(30)] + [(90, None), (91, "too short"), (None, "a b c")]

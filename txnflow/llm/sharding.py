@@ -4,7 +4,8 @@ Rows with equal texts form a group that is never split. Groups stand in the orde
 of a hash of their text, and shards are runs of that order. The smallest possible
 size of the largest shard is found by binary search: a capacity is feasible if
 filling one shard after the other, each as far as it goes, needs no more than are
-allowed.
+allowed. A group too large for an even share sets that size, so the cuts are then
+placed where they make all shards as even as possible within it.
 
 The search sees sums over ranges of the order, not groups. Only ranges in which a
 cut may fall are split further, until every one of them holds a single group, so
@@ -16,6 +17,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from txnflow.llm.storage import stored
 SHARDS = 8
 # Each split of a range looks at this many further bits of the hash.
 SPLIT_BITS = 10
+# Ranges of several groups are split until this many make up an even shard.
+RANGES_PER_SHARD = 32
 # Rows of a shard are numbered within cells: hash ranges times a salt, which spreads the rows of a large group.
 CELL_BITS, SALTS = 10, 32
 
@@ -53,6 +57,27 @@ def smallest_capacity(sizes: list[int], shards: int, low: int = 0) -> int:
     return low
 
 
+def even_cuts(sizes: list[int], shards: int, capacity: int) -> list[int]:
+    """Where shards of at most ``capacity`` end if their sizes have the least sum of squares; none is empty if ``sizes`` suffice."""
+    prefix = np.array([0, *accumulate(sizes)])
+    share = prefix / prefix[-1]
+    first = np.searchsorted(prefix, prefix - capacity)
+    best, chosen = np.where(prefix == 0, 0.0, np.inf), []
+    for _ in range(min(shards, len(sizes))):
+        total, start = np.full(len(prefix), np.inf), np.zeros(len(prefix), int)
+        for end in range(1, len(prefix)):
+            low = first[end]
+            cost = best[low:end] + (share[end] - share[low:end]) ** 2
+            start[end] = low + int(cost.argmin())
+            total[end] = cost[start[end] - low]
+        best = total
+        chosen.append(start)
+    cuts = [len(sizes)]
+    for start in chosen[:0:-1]:
+        cuts.append(int(start[cuts[-1]]))
+    return cuts[::-1]
+
+
 def _may_be_cut(prefix: list[int], low: int, high: int, shards: int) -> set[int]:
     """Ranges that a cut can fall in at some capacity from ``low`` to ``high``."""
     touched: set[int] = set()
@@ -81,9 +106,10 @@ def cut_points(groups: DataFrame, shards: int) -> list[int]:
         largest = max((r[2] for r in ranges if r[3] == 1), default=0)
         high = smallest_capacity(sizes, shards)
         low = min(high, max(-(-prefix[-1] // shards), largest))
-        open_ = [i for i in _may_be_cut(prefix, low, high, shards) if ranges[i][3] > 1 and ranges[i][1] < 64]
+        coarse = {i for i, size in enumerate(sizes) if size * shards * RANGES_PER_SHARD > prefix[-1]}
+        open_ = [i for i in _may_be_cut(prefix, low, high, shards) | coarse if ranges[i][3] > 1 and ranges[i][1] < 64]
         if not open_:
-            return [ranges[i][0] for i in _fill(prefix, high)[:-1]]
+            return [ranges[i][0] for i in even_cuts(sizes, shards, high)[:-1]]
         done = min(ranges[i][1] for i in open_)
         now = [i for i in open_ if ranges[i][1] == done]
         finer = sums(min(done + SPLIT_BITS, 64), [ranges[i][0] >> (64 - done) for i in now])
@@ -109,7 +135,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     A row weighs the UTF-8 bytes of its text (none for null) plus 1. Equal texts
     share a shard, null counting as empty, so one text repeated in over a ``shards``-th of all bytes makes
-    its shard larger than the rest.
+    its shard larger than the rest, which stay even.
 
     Returns doc_id, size, text_crc32 (of the UTF-8 bytes, 0 for null), law, shard,
     slot (its number within the shard, from 0) and grown_shard (null: the law does
