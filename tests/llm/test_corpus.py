@@ -110,6 +110,23 @@ def test_benchmark_passages(spark):
     assert benchmark_matches(df, benchmark.limit(0)).count() == 0
 
 
+def test_edited_copies_of_repeated_items(spark, monkeypatch):
+    rng = random.Random(12)
+    items = [f"item{i}x " + " ".join(f"{i}v{k}" for k in range(37)) for i in range(4)]
+    rows = [(10 * i + k, t) for i, t in enumerate(items) for k in range(3)]
+    docs = []
+    for i, t in enumerate(items):
+        text = t.split()
+        text[8] = text[18] = text[28] = "changed"
+        docs.append((i, f"{words(rng, 50)} {' '.join(text)} {words(rng, 50)}"))
+    docs, benchmark = spark.createDataFrame(docs, DOCS), spark.createDataFrame(rows, "item_id long, text string")
+    got = sorted(map(tuple, benchmark_matches(docs, benchmark).collect()))
+    assert [(r[0], r[1]) for r in got] == [(i, 10 * i + k) for i in range(4) for k in range(3)]
+    assert all(r[2] == pytest.approx(0.6) for r in got)  # 27 of 45 shingles
+    monkeypatch.setattr("txnflow.llm.decontaminate.PASS_ITEMS", 5)
+    assert sorted(map(tuple, benchmark_matches(docs, benchmark).collect())) == got
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     rows = []

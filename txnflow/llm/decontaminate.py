@@ -1,11 +1,9 @@
-"""Benchmark passages inside documents, found by SimHash over windows of each item's own length.
-
-Every run of words as long as a benchmark item is a window. Windows that hold too
-few of the items' shingles to match any drop out by a running sum. The rest get a
-64-bit SimHash of their words. Fingerprints are cut into one block more than the
-radius, so two that differ in at most that many bits agree in a whole block: the
-index over these blocks misses none within the radius. Candidates are then
-compared by the exact weighted similarity of their shingles.
+"""Benchmark passages inside documents, found by windows of each item's own length.
+
+Every run of words as long as a benchmark item is a window. An index from
+shingles to items tells how much of each item a document holds at all; those of
+which it holds enough are compared with every window that could match, by the
+exact weighted similarity of their shingles. No match is missed.
 """
 
 from __future__ import annotations
@@ -19,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm.words import LATIN_CASE, MARKS, Words, shingles, word_blocks
+from txnflow.llm.storage import stored
+from txnflow.llm.words import LATIN_CASE, MARKS, Words, distinct, shingles, word_blocks
 
 SHINGLE_WORDS = 3
 SIMILARITY = 0.5
-RADIUS = 14
 # Items searched for in one pass over the documents; a larger benchmark takes several passes.
 PASS_ITEMS = 20_000
 PASS_BYTES = 32 << 20
@@ -40,28 +38,25 @@ class Items:
     keys: np.ndarray
     weights: np.ndarray
     totals: np.ndarray
-    prints: np.ndarray
-    postings: np.ndarray
-    owners: np.ndarray
-
+    owners: np.ndarray  # items that have keys[k]: owners[bounds[k]:bounds[k + 1]]
+    bounds: np.ndarray
 
-def _fingerprints(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """SimHash of ``words[start:end]`` for each pair: the majority of the word hashes, bit by bit."""
-    votes = np.unpackbits(words.view(np.uint8)).reshape(-1, 64).astype(np.int32) * 2 - 1
-    total = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(votes, axis=0, dtype=np.int32)])
-    return np.packbits(total[ends] > total[starts], axis=1).view(np.uint64).ravel()
 
+def _item_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text, beside a number that texts with the same shingles share."""
+    for batch in batches:
+        for _, _, block in word_blocks(batch["text"], fold=LATIN_CASE, separators=MARKS):
+            parts = distinct(shingles(block, SHINGLE_WORDS))
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(parts.hashes, dtype=np.uint64)])[parts.bounds]
+            columns = np.repeat(np.diff(sums), parts.counts).view(np.int64), parts.hashes.view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["item", "shingle"])
 
-def _block_keys(prints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One key for each fingerprint and block: length, block number and the bits of the block."""
-    edges = np.linspace(0, 64, RADIUS + 2).astype(int)
-    blocks = [(prints >> np.uint64(a)) & np.uint64((1 << (b - a)) - 1) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    head = sizes.astype(np.uint64) << np.uint64(32)
-    return np.stack([head + np.uint64(i << 16) + bits for i, bits in enumerate(blocks)], axis=1)
 
+def index_items(rows: list[tuple[int, str]], shingle: np.ndarray, count: np.ndarray) -> Items | None:
+    """Items of at least ``SHINGLE_WORDS`` words; shorter ones would match nearly any text and are left out.
 
-def index_items(rows: list[tuple[int, str]]) -> Items | None:
-    """Items of at least ``SHINGLE_WORDS`` words; shorter ones would match nearly any text and are left out."""
+    ``count`` tells how many different texts of the whole benchmark have each ``shingle`` of these items.
+    """
     texts = pa.array([text for _, text in rows], pa.string())
     ids, words = [], []
     for a, b, block in word_blocks(texts, fold=LATIN_CASE, separators=MARKS):
@@ -77,49 +72,27 @@ def index_items(rows: list[tuple[int, str]]) -> Items | None:
     parts = shingles(Words(np.concatenate(words), bounds), SHINGLE_WORDS)
     sets = [np.unique(parts.hashes[a:b]) for a, b in zip(parts.bounds[:-1], parts.bounds[1:], strict=True)]
     # A shingle that many items share says little about any one of them.
-    keys, count = np.unique(np.concatenate(sets), return_counts=True)
-    weights = 1 / count
+    keys, order = np.unique(np.concatenate(sets)), np.argsort(shingle)
+    weights = 1 / count[order[np.searchsorted(shingle, keys, sorter=order)]]
     totals = np.array([weights[np.searchsorted(keys, s)].sum() for s in sets])
-    prints = _fingerprints(np.concatenate(words), bounds[:-1], bounds[1:])
-    postings = _block_keys(prints, sizes)
-    order = np.argsort(postings.ravel(), kind="stable")
-    return Items(np.array(ids), sizes, sets, keys, weights, totals, prints, postings.ravel()[order],
-                 order // postings.shape[1])
-
-
-def _candidates(items: Items, prints: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """``(window, item)`` pairs of equal length whose fingerprints differ in at most ``RADIUS`` bits."""
-    keys = _block_keys(prints, sizes)
-    low, high = (np.searchsorted(items.postings, keys, side=s).ravel() for s in ("left", "right"))
-    n = high - low
-    window = np.repeat(np.arange(len(n)) // keys.shape[1], n)
-    item = items.owners[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
-    near = np.bitwise_count(prints[window] ^ items.prints[item]) <= RADIUS
-    pairs = np.unique(np.stack([window[near], item[near]]), axis=1)
-    return zip(*pairs.tolist(), strict=True)
-
-
-def _search(items: Items, words: np.ndarray, parts: np.ndarray, weight: np.ndarray) -> dict[int, tuple]:
+    every = np.concatenate(sets)
+    by_key = np.argsort(every, kind="stable")
+    owners = np.repeat(np.arange(len(sets)), [len(own) for own in sets])[by_key]
+    return Items(np.array(ids), sizes, sets, keys, weights, totals, owners,
+                 np.append(np.searchsorted(every[by_key], keys), len(every)))
+
+
+def _search(items: Items, n_words: int, parts: np.ndarray, weight: np.ndarray) -> dict[int, tuple]:
     """The best match of each item in one document, by item id: similarity, first word and length."""
-    total = np.concatenate([[0.0], np.cumsum(weight)])
-    starts, sizes = [], []
-    for size in np.unique(items.sizes):
-        least = SIMILARITY * items.totals[items.sizes == size].min()
-        length = min(size, len(words))  # a document shorter than the item is one window
-        first = np.arange(len(words) - length + 1)
-        first = first[total[first + length - SHINGLE_WORDS + 1] - total[first] >= least - 1e-9]
-        starts.append(first)
-        sizes.append(np.full(len(first), size))
-    start, size = np.concatenate(starts), np.concatenate(sizes)
-    end = np.minimum(start + size, len(words))
-    windows: dict[int, list[int]] = {}
-    for at in range(0, len(start), 4096):
-        some = slice(at, at + 4096)
-        for w, i in _candidates(items, _fingerprints(words, start[some], end[some]), size[some]):
-            windows.setdefault(i, []).append(at + w)
+    known = np.searchsorted(items.keys, np.unique(parts[weight > 0]))
+    low, n = items.bounds[known], items.bounds[known + 1] - items.bounds[known]
+    owner = items.owners[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
+    held = np.bincount(owner, weights=np.repeat(items.weights[known], n), minlength=len(items.ids))
     best: dict[int, tuple] = {}
-    for i, near in windows.items():
-        if found := _closest(items, i, parts, weight, start[near], end[near]):
+    for i in np.flatnonzero(held >= SIMILARITY * items.totals - 1e-9):
+        length = min(int(items.sizes[i]), n_words)  # a document shorter than the item is one window
+        start = np.arange(n_words - length + 1)
+        if found := _closest(items, i, parts, weight, start, start + length):
             key = int(items.ids[i])
             best[key] = max(best.get(key, found), found)
     return best
@@ -133,15 +106,16 @@ def _closest(items: Items, i: int, parts: np.ndarray, weight: np.ndarray, start:
     # What a window shares with the item, repeats included, bounds their similarity.
     bound = (total[end - SHINGLE_WORDS + 1] - total[start]) / items.totals[i] + 1e-9
     best = None
-    for w in np.argsort(-bound, kind="stable"):
+    near = np.flatnonzero(bound >= SIMILARITY)
+    for w in near[np.argsort(-bound[near], kind="stable")]:
         if bound[w] < (best[0] if best else SIMILARITY):
             break
         a, b = int(start[w]), int(end[w])
         _, first = np.unique(parts[a:b - SHINGLE_WORDS + 1], return_index=True)
         shared = shared_weight[a + first].sum()
-        # Shingles that no item has weigh as much as one that a single item has.
-        own = weight[a + first]
-        union = items.totals[i] + np.where(own > 0, own, 1.0).sum() - shared
+        # Shingles that the item lacks weigh as much as its own do on average.
+        foreign = np.count_nonzero(shared_weight[a + first] == 0)
+        union = items.totals[i] * (1 + foreign / len(items.sets[i]))
         if shared >= SIMILARITY * union:
             found = (float(shared / union), -a, b - a)
             best = max(best, found) if best else found
@@ -162,8 +136,7 @@ def _matches(batch: pa.RecordBatch, items: Items) -> Iterator[tuple[int, dict[in
         rows = np.unique(np.repeat(np.arange(len(n)), n)[enough])
         for row in rows[block.counts[rows] >= SHINGLE_WORDS]:
             own = slice(parts.bounds[row], parts.bounds[row + 1])
-            words = block.hashes[block.bounds[row]:block.bounds[row + 1]]
-            if found := _search(items, words, parts.hashes[own], weight[own]):
+            if found := _search(items, int(block.counts[row]), parts.hashes[own], weight[own]):
                 yield a + int(row), found
 
 
@@ -190,9 +163,13 @@ def _passes(benchmark: DataFrame) -> Iterator[Items]:
     own = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     n, size = own.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     passes = max(1, -(-n // PASS_ITEMS), -(-size // PASS_BYTES))
+    kind = "item long, shingle long"
+    counts = stored(own.select("text").mapInArrow(_item_shingles, kind).distinct().groupBy("shingle").count(), "shingles")
     for i in range(passes):
-        rows = own.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
-        if items := index_items([tuple(r) for r in rows]):
+        part = own.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
+        known = part.select("text").mapInArrow(_item_shingles, kind).select("shingle").distinct().join(counts, "shingle").toArrow()
+        shingle, count = (known[c].to_numpy() for c in ("shingle", "count"))
+        if items := index_items([tuple(r) for r in part.collect()], shingle.view(np.uint64), count):
             yield items
 
 
