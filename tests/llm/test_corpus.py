@@ -127,6 +127,14 @@ def test_edited_copies_of_repeated_items(spark, monkeypatch):
     assert sorted(map(tuple, benchmark_matches(docs, benchmark).collect())) == got
 
 
+def test_excerpts_of_items(spark):
+    rng = random.Random(13)
+    items = [(i, " ".join(f"{i}v{k}" for k in range(40))) for i in range(100)]
+    docs = [(i, f"{words(rng, 60)} {' '.join(t.split()[:30])} {words(rng, 60)}") for i, t in items]  # 28 of 48 shingles
+    got = benchmark_matches(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(100)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     rows = []
