@@ -11,6 +11,7 @@ import pytest
 from txnflow.llm.chat import rotate_perspectives
 from txnflow.llm.decontaminate import benchmark_matches, without_matches
 from txnflow.llm.mixing import mix_domains, repeat_documents
+from txnflow.llm.quality import text_measures
 from txnflow.llm.sharding import add_shards, assign_shards, smallest_capacity
 from txnflow.llm.tokencounts import count_tokens
 from txnflow.llm.toxicity import corpus_words, toxicity_scores, without_toxic
@@ -176,6 +177,13 @@ def test_every_word_of_all_texts_is_counted(spark):
     assert all(r.stem is not None and r.root is not None for r in got)
 
 
+def test_long_texts_have_no_false_repeats(spark):
+    # The hashes of these two windows differ only in their last 17 bits.
+    text = " ".join(["a10703729 b c", "a17816154 b c", *(f"w{i}" for i in range(70_000))])
+    got = text_measures(spark.createDataFrame([(1, text), (2, "x y z x y z")], DOCS)).collect()
+    assert {r.doc_id: r.n_repeat_words for r in got} == {1: 0, 2: 6}
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(9)
     rows = [(i, words(rng, 50, "a" if i % 4 else "b"), "x" if i % 4 else "y") for i in range(800)]

@@ -46,13 +46,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """
     rest = [c for c in docs.columns if c != "text"]
     sizes = ["n_words", "word_chars", "n_symbols", "n_shouts", "n_lines", "n_dup_lines"]
-    # Every 3-word window becomes one number, its hash in the high bits and its position in the low ones:
-    # once sorted, equal windows are neighbours.
+    # Every 3-word window becomes its hash and its position: once sorted, equal windows are neighbours.
     windows = """CASE WHEN n_words > 3 THEN sort_array(transform(sequence(0L, n_words - 3),
-        i -> (xxhash64(words[i], words[i + 1], words[i + 2]) & ~low) | i)) ELSE cast(array() AS array<bigint>) END"""
+        i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS hash, i AS at)))
+        ELSE cast(array() AS array<struct<hash: bigint, at: bigint>>) END"""
     repeated = """sort_array(transform(filter(windows, (x, k) ->
-        coalesce((x & ~low) = (get(windows, k - 1) & ~low), false) OR
-        coalesce((x & ~low) = (get(windows, k + 1) & ~low), false)), x -> x & low))"""
+        coalesce(x.hash = get(windows, k - 1).hash, false) OR
+        coalesce(x.hash = get(windows, k + 1).hash, false)), x -> x.at))"""
     covered = "aggregate(transform(at, (x, k) -> least(3L, coalesce(get(at, k + 1) - x, 3L))), 0L, (a, b) -> a + b)"
     return (
         docs.withColumn("text", F.coalesce("text", F.lit("")))
@@ -62,8 +62,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
                 _count("text", SYMBOLS).alias("n_symbols"), _count("text", "!").alias("n_shouts"))
         .withColumns({"n_words": F.size("words").cast("long"), "n_lines": F.size("lines").cast("long")})
         .withColumn("n_dup_lines", F.col("n_lines") - F.size(F.array_distinct("lines")))
-        .withColumn("low", F.expr("shiftleft(1L, length(bin(n_words))) - 1"))
-        .select(*rest, *sizes, "low", F.expr(windows).alias("windows"))
+        .select(*rest, *sizes, F.expr(windows).alias("windows"))
         .select(*rest, *sizes, F.expr(repeated).alias("at"))
         .select(*rest, *sizes, F.expr(covered).alias("n_repeat_words"))
     )
