@@ -1,12 +1,15 @@
 """Streams: closed windows only, exactly-once landing, restart without loss or repeats, replay safety."""
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import BOUNDARY, bag, boundary_bronze, payload, utc
 from txnflow import jobs
 from txnflow.operators import parsing
+from txnflow.plans import gold
 from txnflow.plans.silver import build_silver
 from txnflow.schemas import INBOUND, SILVER
 from txnflow.sources.messages import to_bronze
@@ -203,3 +206,90 @@ def test_silver_stream_with_id_index(spark):
     write(batch, 0)
     write(batch, 0)
     assert wh.read("silver").count() == 9 and spark.table(table).count() == 10
+
+
+def test_query_killed_while_planning_its_first_batch_starts_again(spark):
+    """Unfinished files, made up here, in place of the first entries of both logs."""
+    broker = folder("broker")
+    wh = Warehouse.create(spark, folder("wh") + "/wh")
+    inbound_rows(spark, {b[0] for b in BOUNDARY}).coalesce(1).write.mode("append").parquet(broker)
+    for name in ("landing", "silver"):
+        for left in ("offsets", "sources/0"):
+            os.makedirs(f"{wh.root}/_checkpoints/{name}/{left}")
+        open(f"{wh.root}/_checkpoints/{name}/offsets/.0.93b1.tmp", "w").close()
+    for _ in range(2):
+        for q in sj.start_streams(spark, broker, wh):
+            ST.run_to_end(q)
+        assert wh.read("silver").count() == 10 and wh.read("bronze").count() == 10
+
+
+def test_load_that_broke_off_is_completed(spark):
+    wh = Warehouse.create(spark, folder("wh") + "/wh")
+    rows = boundary_bronze(spark).unionAll(boundary_bronze(spark, {"t01"}))
+    wh.append(boundary_bronze(spark, {"t02"}), "bronze")
+    wh.append_once(boundary_bronze(spark, {"t01", "t04"}), "bronze", "a")
+    os.rmdir(f"{wh.root}/_loads/bronze/a/done")  # as if the load had stopped after two rows
+    for _ in range(2):
+        wh.append_once(rows, "bronze", "a")
+    assert bag(wh.read("bronze").collect()) == bag(rows.unionAll(boundary_bronze(spark, {"t02"})).collect())
+
+
+def test_batch_stream_and_expiry_on_one_bronze_table(spark):
+    broker = folder("broker")
+    wh = Warehouse.create(spark, folder("wh") + "/wh")
+    ids = sorted(b[0] for b in BOUNDARY)
+    old = boundary_bronze(spark, set(ids[:2])).withColumn("publish_time", F.lit(utc(2024, 1, 10, 5)))
+    wh.append(old, "bronze")
+    inbound_rows(spark, set(ids[2:5])).coalesce(1).write.mode("append").parquet(broker)
+    ST.run_to_end(sj.start_landing(spark, broker, wh))
+    wh.append(boundary_bronze(spark, set(ids[5:7])), "bronze")
+    assert wh.read("bronze").count() == 7
+    assert [str(d) for d in wh.expire_days("bronze", AS_OF, "1 day")] == ["2024-01-10"]
+    inbound_rows(spark, set(ids[7:])).coalesce(1).write.mode("append").parquet(broker)
+    ST.run_to_end(sj.start_landing(spark, broker, wh))
+    assert sorted(r.message_id for r in wh.read("bronze").collect()) == [f"m-{t}" for t in ids[2:]]
+    ST.run_to_end(sj.start_silver(spark, wh))
+    assert wh.read("silver").count() == 8 and wh.expire_days("bronze", AS_OF, "1 day") == []
+
+
+@pytest.mark.parametrize("files", [None, 1])
+def test_whole_deployment_writes_every_table(spark, files):
+    broker = folder("broker")
+    wh = Warehouse.create(spark, folder("wh") + "/wh")
+    for t in sorted(b[0] for b in BOUNDARY):
+        inbound_rows(spark, {t}).coalesce(1).write.mode("append").parquet(broker)
+    bad = spark.createDataFrame([("bad", utc(2024, 1, 15, 17), "{", None)], INBOUND)
+    late = spark.createDataFrame([("late", utc(2024, 1, 15, 18), payload("t11", "u1", 1.0, "Apple", utc(2024, 1, 15, 17), False), None)], INBOUND)
+    bad.unionAll(late).coalesce(1).write.mode("append").parquet(broker)
+    for _ in range(2):
+        sj.supervise(sj.start_all_streams(spark, broker, wh, max_files_per_trigger=files))
+        counts = {layer: wh.read(layer).count() for layer in ("bronze", "silver", "quarantine", "fraud_metrics", "merchant_analytics")}
+        assert counts == {"bronze": 12, "silver": 11, "quarantine": 1, "fraud_metrics": 2, "merchant_analytics": 8}
+
+
+def test_failed_stream_stops_the_others(spark):
+    source = folder("source")
+    boundary_bronze(spark).write.parquet(source + "/t")
+    stream = ST.read_stream(spark, source + "/t", boundary_bronze(spark).schema)
+
+    def fail(batch, batch_id):
+        raise ValueError("made up")
+
+    good = stream.writeStream.format("noop").option("checkpointLocation", folder("ck")).trigger(processingTime="0 seconds").start()
+    broken = stream.writeStream.foreachBatch(fail).option("checkpointLocation", folder("ck")).start()
+    with pytest.raises(Exception, match="made up"):
+        sj.supervise([good, broken])
+    assert not good.isActive
+
+
+def test_counts_of_the_deployment_match_batch_loads(spark, data_dir):
+    sf = f"{data_dir}/sf0.01"
+    counts = dict(sj.run_all_streams_job(spark, sf).collect())
+    bronze, silver = jobs.to_bronze_job(spark, sf), jobs.table(spark, sf, "silver_history")
+    new = build_silver(bronze, silver, AS_OF, lookback=None, dedupe_batch=True, on_error="quarantine").rows.cache()
+    closed = F.expr("metric_timestamp + interval 2 hours") <= F.lit(new.agg(F.max("transaction_timestamp")).first()[0])
+    assert counts == {
+        "bronze": bronze.count(), "silver": new.count(), "quarantine": parsing.quarantine_bronze(bronze).count(),
+        "fraud_metrics": gold.rebuild_fraud_metrics(new).where(closed).count(),
+        "merchant_analytics": gold.rebuild_merchant_analytics(new).where(closed).count(),
+    }

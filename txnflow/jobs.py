@@ -26,7 +26,7 @@ from txnflow.operators import filters as FL
 from txnflow.operators import joins as J
 from txnflow.operators.enrich import distinct_categories
 from txnflow.plans import gold as G
-from txnflow.plans import passes
+from txnflow.plans import passes, recovery
 from txnflow.plans import silver as SV
 from txnflow.session import fresh_folder, prepare
 from txnflow.sources import messages as M
@@ -425,39 +425,45 @@ def hourly_metrics_table_job(spark: SparkSession, root: str) -> DataFrame:
 # ---- passes ------------------------------------------------------------------------------
 
 
-def _loaded_warehouse(spark: SparkSession, root: str, label: str, layers: dict[str, str]) -> Warehouse:
-    wh = Warehouse.create(spark, fresh_folder(spark, label))
-    for layer, name in layers.items():
-        wh.import_table(table(spark, root, name), layer)
-    return wh
+# Warehouse layer -> the stored table that continues it.
+LAYERS = {"bronze": "bronze_messages", "silver": "silver_history", "fraud_metrics": "fraud_hours_prior",
+          "merchant_analytics": "merchant_hours_prior"}
+
+
+def continued_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
+    """A fresh warehouse on top of the stored tables, which are read in place and not changed."""
+    return Warehouse.create(spark, fresh_folder(spark, label), {layer: table(spark, root, name) for layer, name in LAYERS.items()})
 
 
 def run_incremental_pass_job(spark: SparkSession, root: str) -> DataFrame:
-    """The month-end pass over a warehouse loaded from the stored tables; rows appended per layer."""
-    wh = _loaded_warehouse(spark, root, "incremental-pass", {
-        "bronze": "bronze_messages", "silver": "silver_history",
-        "fraud_metrics": "fraud_hours_prior", "merchant_analytics": "merchant_hours_prior",
-    })
+    """The month-end pass over the stored tables; rows appended per layer."""
+    wh = continued_warehouse(spark, root, "incremental-pass")
     return passes.run_incremental_pass(spark, wh, MONTH_END_RUN)
 
 
 def run_refresh_pass_job(spark: SparkSession, root: str) -> DataFrame:
     """The month-end refresh of the hourly table; the whole table after the pass."""
-    wh = _loaded_warehouse(spark, root, "refresh-pass", {
-        "silver": "silver_history", "fraud_metrics": "fraud_hours_prior",
-    })
+    wh = continued_warehouse(spark, root, "refresh-pass")
     return passes.run_refresh_pass(spark, wh, MONTH_END_RUN)
 
 
 def refresh_merchant_analytics_job(spark: SparkSession, root: str) -> DataFrame:
     """The month-end refresh of the merchant table; the whole table after the pass."""
-    wh = _loaded_warehouse(spark, root, "merchant-refresh", {
-        "silver": "silver_history", "merchant_analytics": "merchant_hours_prior",
-    })
+    wh = continued_warehouse(spark, root, "merchant-refresh")
     return passes.refresh_merchant_analytics(spark, wh, MONTH_END_RUN)
 
 
 def reenrich_silver_job(spark: SparkSession, root: str) -> DataFrame:
     """Stored silver brought up to the current rules; the whole table after it."""
-    wh = _loaded_warehouse(spark, root, "reenrich", {"silver": "silver_history"})
+    wh = continued_warehouse(spark, root, "reenrich")
     return passes.reenrich_silver(spark, wh)
+
+
+def recover_missed_hours_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hours that got back transactions which silver had missed, as now stored."""
+    return recovery.recover_missed_hours(spark, continued_warehouse(spark, root, "recovery"), MONTH_END_RUN)
+
+
+def apply_corrections_job(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of transactions that were sent again with other values."""
+    return recovery.apply_corrections(spark, continued_warehouse(spark, root, "corrections"), MONTH_END_RUN)

@@ -14,7 +14,8 @@ touches, from a materialised copy rather than from the files being replaced.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 from txnflow.functions.columns import parse_instant, parse_interval
 from txnflow.functions.timefeatures import utc_date
 from txnflow.schemas import SCHEMAS, cast_to, conform
+from txnflow.session import checkpoint_root
 
 # Layer name -> (partition column, timestamp column it is derived from).
 PARTITIONING: dict[str, tuple[str, str]] = {
@@ -36,6 +38,9 @@ PARTITIONING: dict[str, tuple[str, str]] = {
 
 LAYERS = tuple(PARTITIONING)
 
+# Extra column of rows stored by :meth:`Warehouse.append_once`: the load that brought them. Reads leave it out.
+LOAD = "load_id"
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -48,6 +53,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names directly below a folder; none when it does not exist."""
+    p, fs = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def _make_folder(spark: SparkSession, path: str) -> None:
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored table with a fixed schema; an empty frame with that schema when the path does not exist."""
     if not path_exists(spark, path):
@@ -61,18 +77,24 @@ class Warehouse:
 
     ``owned`` marks a warehouse created by this process (see :meth:`create`);
     only such a warehouse lets :meth:`expire_days` remove partition folders.
+
+    ``base`` holds tables of another place that this warehouse continues. They are read in place and
+    never written: appended rows and replaced days are stored here alone. That rehearses a load
+    on live tables without copying or changing them.
     """
 
     spark: SparkSession
     root: str
     owned: bool = False
+    base: Mapping[str, DataFrame] = field(default_factory=dict)
+    _replaced: dict[str, set[dt.date]] = field(default_factory=dict)
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str) -> "Warehouse":
-        """A new warehouse in a folder that does not exist yet."""
-        if path_exists(spark, root) and _has_children(spark, root):
+    def create(cls, spark: SparkSession, root: str, base: Mapping[str, DataFrame] | None = None) -> "Warehouse":
+        """A new warehouse in a folder that does not exist yet, on top of the ``base`` tables."""
+        if names_in(spark, root):
             raise FileExistsError(f"warehouse root {root} is not empty")
-        return cls(spark, root, owned=True)
+        return cls(spark, root, owned=True, base=base or {})
 
     def path(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}"
@@ -86,6 +108,19 @@ class Warehouse:
         With ``with_partition`` the day partition column is kept as the last column,
         so callers can filter on it and prune partitions.
         """
+        df = self.written(layer, with_partition)
+        if layer not in self.base:
+            return df
+        part_col, ts_col = PARTITIONING[layer]
+        old = cast_to(self.base[layer], SCHEMAS[layer])
+        if self._replaced.get(layer):
+            old = old.where(~utc_date(ts_col).isin(sorted(self._replaced[layer])))
+        if with_partition:
+            old = old.withColumn(part_col, utc_date(ts_col))
+        return old.unionByName(df) if self.exists(layer) else old
+
+    def written(self, layer: str, with_partition: bool = False) -> DataFrame:
+        """As :meth:`read`, but only what is stored here, without the base tables."""
         schema = SCHEMAS[layer]
         part_col, _ = PARTITIONING[layer]
         full = T.StructType(schema.fields + [T.StructField(part_col, T.DateType(), True)])
@@ -119,13 +154,42 @@ class Warehouse:
         part_col, _ = PARTITIONING[layer]
         self._partitioned(df, layer).write.mode("append").partitionBy(part_col).parquet(self.path(layer))
 
-    def overwrite_days(self, df: DataFrame, layer: str) -> None:
+    def append_once(self, df: DataFrame, layer: str, load: str) -> None:
+        """Append the rows of the load named ``load``, however often it is tried.
+
+        A finished load is not written again. After a try that broke off, only the
+        rows it did not get to store are added. So a stream can write to a
+        table that batch loads write to and expiry deletes from.
+        """
+        marks = f"{self.root.rstrip('/')}/_loads/{layer}/{load}"
+        if path_exists(self.spark, f"{marks}/done"):
+            return
+        rows = conform(df, layer)
+        if path_exists(self.spark, f"{marks}/started") and self.exists(layer):
+            schema = T.StructType([*SCHEMAS[layer].fields, T.StructField(LOAD, T.StringType())])
+            stored = self.spark.read.schema(schema).parquet(self.path(layer)).where(F.col(LOAD) == load)
+            checkpoint_root(self.spark)  # stored rows are read before any new ones are written next to them
+            rows = rows.exceptAll(stored.select(rows.columns)).checkpoint()
+        _make_folder(self.spark, f"{marks}/started")
+        self._partitioned(rows, layer).withColumn(LOAD, F.lit(load)).write.mode("append") \
+            .partitionBy(PARTITIONING[layer][0]).parquet(self.path(layer))
+        _make_folder(self.spark, f"{marks}/done")
+
+    def overwrite_days(self, df: DataFrame, layer: str, days: Iterable[dt.date] = ()) -> None:
         """Replace every day partition that ``df`` has rows for; other days stay as stored.
 
+        Of the given ``days``, those without rows are left empty.
         ``df`` must hold all rows of each day it touches and must not be computed
         from the files it replaces; pass a checkpointed frame.
         """
-        part_col, _ = PARTITIONING[layer]
+        part_col, ts_col = PARTITIONING[layer]
+        days = set(days)
+        if layer in self.base or days:
+            filled = {day for day, in df.select(utc_date(ts_col)).distinct().collect()}
+            self._replaced[layer] = self._replaced.get(layer, set()) | filled | days
+            for day in (days - filled) & set(self.day_partitions(layer)):
+                self.spark.createDataFrame([], SCHEMAS[layer]).write.mode("overwrite").parquet(
+                    f"{self.path(layer)}/{part_col}={day.isoformat()}")
         (
             self._partitioned(df, layer).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(part_col).parquet(self.path(layer))
@@ -164,11 +228,6 @@ class Warehouse:
         return expired
 
 
-def _has_children(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return len(fs.listStatus(p)) > 0
-
-
 def day_expired(day: dt.date, as_of=None, keep="1 day") -> bool:
     """A day has expired once its end (the next UTC midnight) is more than ``keep`` before ``as_of``."""
     end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
