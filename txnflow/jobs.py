@@ -67,6 +67,30 @@ def _typed(spark, root):
     return table(spark, root, "bronze_typed")
 
 
+# Warehouse layer -> the stored table that continues it.
+LAYERS = {"bronze": "bronze_messages", "silver": "silver_history", "fraud_metrics": "fraud_hours_prior",
+          "merchant_analytics": "merchant_hours_prior"}
+
+
+def continued_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
+    """A fresh warehouse on top of the stored tables, which are read in place and not changed."""
+    return Warehouse.create(spark, fresh_folder(spark, label), {layer: table(spark, root, name) for layer, name in LAYERS.items()})
+
+
+def _appended(spark: SparkSession, root: str, rows: DataFrame, layer: str) -> DataFrame:
+    """``rows`` appended to a layer on top of the stored tables, as they were stored."""
+    wh = continued_warehouse(spark, root, layer)
+    wh.append(rows, layer)
+    return wh.written(layer)
+
+
+def _loaded_silver(spark: SparkSession, root: str, load: SV.SilverLoad) -> DataFrame:
+    """The silver rows of a load, stored together with the messages it set aside."""
+    wh = continued_warehouse(spark, root, "silver-load")
+    passes.store_silver(wh, load)
+    return wh.written("silver")
+
+
 # ---- hourly aggregates over silver -------------------------------------------------------
 
 
@@ -138,13 +162,14 @@ def attach_high_risk_users_job(spark: SparkSession, root: str) -> DataFrame:
 
 def build_fraud_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """New hourly risk rows for the last day before the month-end run, for hours not yet stored."""
-    return G.build_fraud_metrics(_silver(spark, root), table(spark, root, "fraud_hours_prior"), MONTH_END_RUN)
+    new = G.build_fraud_metrics(_silver(spark, root), table(spark, root, "fraud_hours_prior"), MONTH_END_RUN)
+    return _appended(spark, root, new, "fraud_metrics")
 
 
 def build_merchant_analytics_job(spark: SparkSession, root: str) -> DataFrame:
     """New merchant-hour rows for the last day before the month-end run, for pairs not yet stored."""
-    return G.build_merchant_analytics(_silver(spark, root), table(spark, root, "merchant_hours_prior"),
-                                      MONTH_END_RUN)
+    new = G.build_merchant_analytics(_silver(spark, root), table(spark, root, "merchant_hours_prior"), MONTH_END_RUN)
+    return _appended(spark, root, new, "merchant_analytics")
 
 
 def rebuild_fraud_metrics_job(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +250,7 @@ def parse_transactions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bronze_job(spark: SparkSession, root: str) -> DataFrame:
     """Every unusable bronze message with its reason."""
-    return parsing.quarantine_bronze(_bronze(spark, root))
+    return _appended(spark, root, parsing.quarantine_bronze(_bronze(spark, root)), "quarantine")
 
 
 def quarantine_reason_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -245,24 +270,24 @@ def exclude_known_transactions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def build_silver_job(spark: SparkSession, root: str) -> DataFrame:
     """New silver rows of the month-end run (1-hour look-back, invalid rows set aside)."""
-    return SV.build_silver(_bronze(spark, root), _silver(spark, root), MONTH_END_RUN, "1 hour",
-                           on_error="quarantine").rows
+    return _loaded_silver(spark, root, SV.build_silver(
+        _bronze(spark, root), _silver(spark, root), MONTH_END_RUN, "1 hour", on_error="quarantine", settle=True))
 
 
 def build_silver_dedupe_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """As the month-end silver load, keeping one delivery per new id."""
-    return SV.build_silver(_bronze(spark, root), _silver(spark, root), MONTH_END_RUN, "1 hour",
-                           dedupe_batch=True, on_error="quarantine").rows
+    return _loaded_silver(spark, root, SV.build_silver(
+        _bronze(spark, root), _silver(spark, root), MONTH_END_RUN, "1 hour", dedupe_batch=True, on_error="quarantine", settle=True))
 
 
 def backfill_silver_job(spark: SparkSession, root: str) -> DataFrame:
     """Catch-up silver rows over all of bronze."""
-    return SV.backfill_silver(_bronze(spark, root), _silver(spark, root), MONTH_END_RUN).rows
+    return _loaded_silver(spark, root, SV.backfill_silver(_bronze(spark, root), _silver(spark, root), MONTH_END_RUN, settle=True))
 
 
 def build_silver_typed_job(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows from typed bronze under the older category rules."""
-    return SV.build_silver_typed(_typed(spark, root), _silver(spark, root), MONTH_END_RUN).rows
+    return _loaded_silver(spark, root, SV.build_silver_typed(_typed(spark, root), _silver(spark, root), MONTH_END_RUN))
 
 
 def check_silver_required_job(spark: SparkSession, root: str) -> DataFrame:
@@ -425,16 +450,6 @@ def hourly_metrics_table_job(spark: SparkSession, root: str) -> DataFrame:
 # ---- passes ------------------------------------------------------------------------------
 
 
-# Warehouse layer -> the stored table that continues it.
-LAYERS = {"bronze": "bronze_messages", "silver": "silver_history", "fraud_metrics": "fraud_hours_prior",
-          "merchant_analytics": "merchant_hours_prior"}
-
-
-def continued_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
-    """A fresh warehouse on top of the stored tables, which are read in place and not changed."""
-    return Warehouse.create(spark, fresh_folder(spark, label), {layer: table(spark, root, name) for layer, name in LAYERS.items()})
-
-
 def run_incremental_pass_job(spark: SparkSession, root: str) -> DataFrame:
     """The month-end pass over the stored tables; rows appended per layer."""
     wh = continued_warehouse(spark, root, "incremental-pass")

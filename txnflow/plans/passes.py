@@ -26,7 +26,7 @@ from txnflow.plans.gold import (
     refresh_cutoff,
     refreshed_days,
 )
-from txnflow.plans.silver import build_silver
+from txnflow.plans.silver import SilverLoad, build_silver
 from txnflow.session import checkpoint_root, prepare
 from txnflow.sources.idindex import append_ids, catch_up, id_index
 from txnflow.sources.warehouse import PARTITIONING, Warehouse
@@ -53,6 +53,12 @@ def _append_counted(wh: Warehouse, df: DataFrame, layer: str) -> int:
     return n
 
 
+def store_silver(wh: Warehouse, load: SilverLoad) -> None:
+    """Append a load's rows to silver, and to quarantine the messages it set aside, each message id once."""
+    wh.append(exclude_known(load.quarantine, wh.read("quarantine"), ["message_id"]), "quarantine")
+    wh.append(load.rows, "silver")
+
+
 def run_incremental_pass(
     spark: SparkSession,
     wh: Warehouse,

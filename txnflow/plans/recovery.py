@@ -16,8 +16,7 @@ from txnflow.functions.timefeatures import hour_start, utc_date
 from txnflow.operators import parsing
 from txnflow.operators.aggregates import hourly_fraud_metrics, merchant_hourly_stats
 from txnflow.operators.enrich import enrich
-from txnflow.operators.joins import exclude_known
-from txnflow.plans.passes import materialise
+from txnflow.plans.passes import materialise, store_silver
 from txnflow.plans.silver import backfill_silver
 from txnflow.schemas import FRAUD_METRICS, MERCHANT_ANALYTICS, SILVER
 from txnflow.session import prepare
@@ -68,13 +67,12 @@ def recover_missed_hours(spark: SparkSession, wh: Warehouse, as_of=None) -> Data
     """
     prepare(spark)
     load = backfill_silver(wh.read("bronze"), wh.read("silver"), as_of, settle=True)
-    wh.append(exclude_known(load.quarantine, wh.read("quarantine"), ["message_id"]), "quarantine")
     recovered = _hours(load.rows).groupBy(HOUR).agg(F.count("*").alias("recovered_transactions"))
     stored = wh.read("fraud_metrics").select(HOUR, F.lit(True).alias("was_stored")).distinct()
     hours = materialise(recovered.join(stored, HOUR, "left").na.fill(False, ["was_stored"]))
     days = _days(hours, HOUR)
     new = replace_hours(wh, _of_days(wh, "silver", days).unionByName(load.rows), hours)
-    wh.append(load.rows, "silver")
+    store_silver(wh, load)
     return new.join(hours, HOUR)
 
 
