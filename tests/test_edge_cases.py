@@ -6,7 +6,8 @@ import pytest
 from helpers import utc
 from pyspark.sql import functions as F
 
-from txnflow.jobs import build_fraud_metrics_job
+from txnflow import jobs
+from txnflow.plans.gold import build_fraud_metrics
 from txnflow.operators import aggregates, parsing
 from txnflow.plans import passes
 from txnflow.schemas import BRONZE, SILVER
@@ -37,7 +38,16 @@ def test_sums_beyond_64_bits_are_exact(spark):
     (json.dumps(GOOD) + " garbage", "malformed_json"),
     (json.dumps(GOOD) * 2, "malformed_json"),
     (f"{json.dumps(GOOD)}, {json.dumps(GOOD)}", "malformed_json"),
+    (json.dumps(GOOD) + "]", "malformed_json"),
+    (json.dumps(GOOD) + "] garbage", "malformed_json"),
+    (json.dumps(GOOD) + ",{}]", "malformed_json"),
+    (json.dumps(GOOD) + ',{"user_id":"1"}', "malformed_json"),
     ("", "malformed_json"),
+    (json.dumps(GOOD | {"transaction_id": 123, "amount": float("nan")}), "missing_id"),
+    (json.dumps(GOOD | {"transaction_id": "123", "amount": float("nan")}), "bad_amount"),
+    (json.dumps(GOOD | {"transaction_id": float("nan")}), "missing_id"),
+    (json.dumps(GOOD | {"transaction_id": "NaN"}), None),
+    (json.dumps(GOOD | {"transaction_id": "true", "extra": 10 ** 30}), None),
     (json.dumps(GOOD | {"transaction_id": 123}), "missing_id"),
     (json.dumps(GOOD | {"transaction_id": True}), "missing_id"),
     (json.dumps(GOOD | {"transaction_id": "123"}), None),
@@ -59,7 +69,8 @@ def test_estimates_below_100_users_are_exact(spark):
 
 
 def test_gold_load_reads_silver_once(spark, data_dir):
-    frame = build_fraud_metrics_job(spark, f"{data_dir}/sf0.001")
+    root = f"{data_dir}/sf0.001"
+    frame = build_fraud_metrics(jobs.table(spark, root, "silver_history"), jobs.table(spark, root, "fraud_hours_prior"), jobs.MONTH_END_RUN)
     plan = frame._jdf.queryExecution().executedPlan().toString()
     assert plan.count("silver_history.parquet") == 1
 

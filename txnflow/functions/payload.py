@@ -46,15 +46,25 @@ LENIENT_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[
 # How JSON writes numbers and booleans.
 BARE_VALUE = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false)\z"
 
+# How the parser hands on numbers that JSON has no form for, sent without quotes.
+NOT_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
 
-def raw_payload(data: Column | str) -> Column:
-    """The payload as a struct of text fields; null unless it is one JSON object and nothing more.
 
-    The parser stops at the end of the first value. Inside brackets, whatever
-    follows makes the array invalid or longer.
+def listed_payload(data: Column | str) -> Column:
+    """The payload parsed as the first element of an array that ends in a mark; see :func:`raw_payload`.
+
+    The parser stops at the end of the first value. Here, anything that follows a payload makes
+    the array invalid, longer, or lose its mark; the mark is the payload's own hash, which no payload can contain.
     """
-    listed = F.from_json(F.concat(F.lit("["), as_column(data), F.lit("]")), T.ArrayType(RAW_PAYLOAD), JSON_OPTIONS)
-    return F.get(F.get(F.filter(F.array(listed), lambda a: F.size(a) == 1), 0), 0)
+    data = as_column(data)
+    text = F.concat(F.lit("["), data, F.lit(',{"user_id":"'), F.xxhash64(data), F.lit('"}]'))
+    return F.from_json(text, T.ArrayType(RAW_PAYLOAD), JSON_OPTIONS)
+
+
+def raw_payload(data: Column | str, listed: Column) -> Column:
+    """The payload as a struct of text fields; null unless it is one JSON object and nothing more."""
+    marked = F.get(listed, 1)["user_id"] == F.xxhash64(as_column(data)).cast("string")
+    return F.when((F.size(listed) == 2) & marked, F.get(listed, 0))
 
 
 def is_malformed(data: Column | str, raw: Column) -> Column:
@@ -79,9 +89,10 @@ def is_missing(data: Column | str, raw: Column, field: str) -> Column:
 def is_missing_id(data: Column | str, raw: Column) -> Column:
     """The transaction id is missing, or a number or boolean rather than a string."""
     text, data = raw["transaction_id"], as_column(data)
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(data), "$.transaction_id", "variant"))
-    # Only an id that reads like one of these is looked up again.
-    bare = F.when(text.rlike(BARE_VALUE), F.coalesce(kind != "STRING", F.lit(False))).otherwise(F.lit(False))
+    # Only an id that reads like one of these is looked at again: quoted, it does not parse as such a type.
+    typed = [F.from_json(data, f"transaction_id {kind}", JSON_OPTIONS)["transaction_id"].isNotNull() for kind in ("double", "boolean")]
+    bare = F.when(text.rlike(BARE_VALUE), typed[0] | typed[1]) \
+        .when(text.isin(*NOT_NUMBERS), data.rlike(r'"transaction_id"\s*:\s*[-+]?[NI]')).otherwise(F.lit(False))
     return is_missing(data, raw, "transaction_id") | bare
 
 

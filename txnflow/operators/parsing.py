@@ -31,9 +31,15 @@ def computed_once(df: DataFrame, columns: dict) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
+def _parsed(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with the payload struct, each payload parsed once."""
+    listed = computed_once(bronze, {"_listed": P.listed_payload("data")})
+    return computed_once(listed, {RAW: P.raw_payload("data", F.col("_listed"))}).drop("_listed")
+
+
 def with_payload(bronze: DataFrame) -> DataFrame:
     """Bronze rows with the parsed payload struct and the first rejection reason (null when valid)."""
-    parsed = computed_once(bronze, {RAW: P.raw_payload(F.col("data"))})
+    parsed = _parsed(bronze)
     return computed_once(parsed, {REASON: P.reject_reason(F.col("data"), F.col(RAW))})
 
 
@@ -104,7 +110,7 @@ def with_payload_id(bronze: DataFrame, name: str = "transaction_id") -> DataFram
     """
     raw, data = F.col(RAW), F.col("data")
     has_id = ~P.is_malformed(data, raw) & ~P.is_missing_id(data, raw)
-    parsed = computed_once(bronze, {RAW: P.raw_payload(data)})
+    parsed = _parsed(bronze)
     return computed_once(parsed, {name: F.when(has_id, raw["transaction_id"])}).drop(RAW)
 
 
