@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from txnflow.llm.chat import rotate_perspectives
@@ -14,6 +15,7 @@ from txnflow.llm.mixing import mix_domains, repeat_documents
 from txnflow.llm.quality import text_measures
 from txnflow.llm.sharding import add_shards, assign_shards, smallest_capacity
 from txnflow.llm.tokencounts import count_tokens
+from txnflow.llm import toxicity
 from txnflow.llm.toxicity import corpus_words, toxicity_scores, without_toxic
 from txnflow.llm.warc import archive_pages_job, read_records, write_archives
 
@@ -169,12 +171,37 @@ def test_toxicity_follows_word_order(spark):
     assert sum(r.predicted == (r.doc_id % 4 == 0) for r in got) / len(got) > 0.97
 
 
-def test_every_word_of_all_texts_is_counted(spark):
-    texts = ["a b a b c", "c b rare", None, "", "rare"]
-    got = corpus_words(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)).collect()
-    # Words before a: start, b. Before b: a, c. Before c: b, start. Before rare: b, start.
-    assert sorted(r.n for r in got) == [2, 2, 2, 2]
-    assert all(r.stem is not None and r.root is not None for r in got)
+@pytest.mark.parametrize("held", [1, 10**6])
+def test_every_word_of_all_texts_is_counted(spark, monkeypatch, held):
+    monkeypatch.setattr(toxicity, "HELD_WORDS", held)
+    rng = random.Random(3)
+    texts = ["a b a b c", "c b rare", None, "", "rare", *(words(rng, 400) + " end" for _ in range(150))]
+    before = {}
+    for text in texts:
+        split = (text or "").split()
+        for last, word in zip([None, *split], split, strict=False):
+            before.setdefault(word, set()).add(last)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    key = {}
+    for word in before:
+        for _, _, found in toxicity._blocks(pa.RecordBatch.from_pydict({"text": [word]})):
+            key[int(found.hashes.view(np.int64)[0])] = word
+    for frequent in ([], [k for k, word in key.items() if word in ("a", "end", "w7", "w8")]):
+        got = {key[r.word]: r.n for r in corpus_words(docs, np.array(frequent, np.int64).view(np.uint64)).collect()}
+        assert got.keys() == before.keys() and got["rare"] == 2 and got["a"] == 2
+        assert all(abs(got[w] - len(before[w])) <= 0.02 * len(before[w]) + 1 for w in before)
+
+
+def test_toxic_texts_go_and_all_else_stays(spark):
+    texts = ["fine words here", "grumblo grumblo", None, "", "fine words here"]
+    rows = [(i, "grumblo it" if i % 3 == 0 else "fine it") for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
+    docs = spark.createDataFrame([(i, "x", t, 1.5, "r") for i, t in rows] + [(None, "y", t, None, "s") for t in texts],
+                                 "doc_id long, word string, text string, per_word_all double, row string")
+    kept = without_toxic(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted((r.text or "", r.word) for r in kept.where("doc_id is null").collect()) == [("", "y"), ("", "y"), ("fine words here", "y"), ("fine words here", "y")]
+    assert without_toxic(docs.limit(0), labels).count() == 0
 
 
 def test_long_texts_have_no_false_repeats(spark):

@@ -38,12 +38,23 @@ THRESHOLD = 0.7
 # No word speaks for or against a text by more than odds of 100 to 1, so that insults seen often do not set the scale for rarer ones.
 MAX_RATIO = float(np.log(100))
 CLASSES = ("toxic", "ordinary")
-# Words gathered before their distinct pairs are handed on.
-PAIR_WORDS = 1 << 21
+# A word's key names its root in the first bits, its stem in the next, and the word itself in the last.
+LEVELS = {"root": np.uint64(-1 << 38 & 2**64 - 1), "stem": np.uint64(-1 << 19 & 2**64 - 1), "word": np.uint64(2**64 - 1)}
+# Words gathered before their contexts are handed on, and the most rows handed on at a time.
+HELD_WORDS = 1 << 21
+ROWS = 1 << 15
+# The words before a word are told apart by 16 bits, so a set of them takes two bytes each and 128 KB at most.
+SLOTS = 1 << 16
+# Words that make up more than this share of all labelled ones. Their contexts are counted in pieces of so many slots.
+FREQUENT = 1e-4
+PIECE = 1 << 10
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, Words]]:
-    return word_blocks(batch["text"], fold=LATIN_CASE, separators=MARKS, stems=STEM_BYTES)
+    for a, b, words in word_blocks(batch["text"], fold=LATIN_CASE, separators=MARKS, stems=STEM_BYTES):
+        stem, root = words.stems
+        keys = root & LEVELS["root"] | stem & ~LEVELS["root"] & LEVELS["stem"] | words.hashes & ~LEVELS["stem"]
+        yield a, b, Words(keys, words.bounds)
 
 
 def _before(words: Words) -> np.ndarray:
@@ -69,35 +80,71 @@ def _count_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["before", "word", *CLASSES])
 
 
-def _list_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs that end in each word, distinct within many texts; one of a word's rows has its stems."""
-    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
-        word, pair, *stems = np.concatenate(held, axis=1).view(np.int64)
-        _, at = np.unique(pair, return_index=True)
-        told = np.ones(len(at), dtype=bool)
-        told[np.unique(word[at], return_index=True)[1]] = False
-        return pa.RecordBatch.from_arrays([pa.array(word[at]), pa.array(pair[at]), *(pa.array(x[at], mask=told) for x in stems)],
-                                          names=["word", "pair", "stem", "root"])
+def _list_contexts(batches: Iterable[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each word in many texts, the slots of the words before it, as 16-bit numbers in rising order."""
+    def rows(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        before, word = np.concatenate(held, axis=1)
+        word, at = np.unique(word, return_inverse=True)
+        pairs = np.unique(at << 16 | (mix(before) % np.uint64(SLOTS)).astype(np.int64))
+        at, slot = pairs >> 16, pairs & SLOTS - 1
+        piece = np.where(np.isin(word, frequent)[at], slot // PIECE, 0)
+        start = np.flatnonzero(np.diff(at * SLOTS + piece, prepend=-1))
+        ends, slot = np.append(start, len(at)) * 2, slot.astype("<u2")
+        for a in range(0, len(start), ROWS):
+            first, cut = start[a:a + ROWS], ends[a:a + ROWS + 1]
+            slots = pa.BinaryArray.from_buffers(pa.binary(), len(first), [
+                None, pa.py_buffer((cut - cut[0]).astype(np.int32)), pa.py_buffer(slot[cut[0] // 2:cut[-1] // 2])])
+            yield pa.RecordBatch.from_arrays([pa.array(word[at[first]].view(np.int64)), pa.array(piece[first].astype(np.int32)), slots],
+                                             names=["word", "piece", "slots"])
 
     held, n = [], 0
     for batch in batches:
         for _, _, words in _blocks(batch):
-            held.append(np.stack([words.hashes, _pair(_before(words), words.hashes), *words.stems]))
+            held.append(np.stack([_before(words), words.hashes]))
             n += len(words.hashes)
-            if n >= PAIR_WORDS:
-                yield rows(held)
+            if n >= HELD_WORDS:
+                yield from rows(held)
                 held, n = [], 0
     if n:
-        yield rows(held)
+        yield from rows(held)
 
 
-def corpus_words(texts: DataFrame) -> DataFrame:
-    """Every word of ``texts`` (text) with its stem, its root and n, the number of different words it follows."""
-    return (
-        texts.select("text").mapInArrow(_list_pairs, "word long, pair long, stem long, root long")
-        .groupBy("word", "pair").agg(F.max("stem").alias("stem"), F.max("root").alias("root"))
-        .groupBy("word").agg(F.count("*").alias("n"), F.max("stem").alias("stem"), F.max("root").alias("root"))
-    )
+def _count_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of different slots of every word and piece, from rows sorted by both; holds one batch."""
+    open_, seen = None, np.zeros(0, np.int64)  # the last word and piece, which may go on in the next batch
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        word, piece = batch["word"].to_numpy(), batch["piece"].to_numpy()
+        row = np.cumsum(np.concatenate([[(word[0], piece[0]) != open_], (word[1:] != word[:-1]) | (piece[1:] != piece[:-1])]))
+        _, offsets, data = batch["slots"].buffers()
+        at = np.frombuffer(offsets, np.int32)[batch["slots"].offset:][:len(row) + 1].astype(np.int64)
+        slots = np.frombuffer(data, np.uint8)[at[0]:at[-1]].view("<u2")
+        pairs = np.unique(np.concatenate([seen, np.repeat(row, np.diff(at) // 2) * SLOTS + slots]))
+        n = np.bincount(pairs // SLOTS, minlength=row[-1] + 1)
+        first = np.searchsorted(row, np.arange(1, row[-1] + 1))
+        keys = [*([open_] if open_ else [(0, 0)]), *zip(word[first].tolist(), piece[first].tolist(), strict=True)]
+        begin = 0 if open_ else 1
+        yield _counted(keys[begin:-1], n[begin:-1])
+        open_, seen = keys[-1], pairs[pairs >= row[-1] * SLOTS] - row[-1] * SLOTS
+    if open_:
+        yield _counted([open_], np.array([len(seen)]))
+
+
+def _counted(keys: list[tuple[int, int]], n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.int64()), pa.array(n.astype(np.int64))], names=["word", "n"])
+
+
+def corpus_words(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Every word of ``texts`` (text) with n, the number of different words it follows.
+
+    From some thousand on, n is an estimate: words before it that share a slot count as one, which
+    is corrected by how full the slots are. ``frequent`` words are counted in pieces by several tasks.
+    """
+    slots = texts.select("text").mapInArrow(lambda b: _list_contexts(b, frequent), "word long, piece int, slots binary")
+    counted = slots.repartition("word", "piece").sortWithinPartitions("word", "piece").mapInArrow(_count_contexts, "word long, n long")
+    left = 1 - F.least("n", F.lit(SLOTS - 1)) / SLOTS
+    return counted.groupBy("word").agg(F.sum("n").alias("n")).withColumn("n", F.greatest("n", F.round(-SLOTS * F.log(left))).cast("long"))
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,28 +176,32 @@ def learn_ratios(labelled: DataFrame, texts: DataFrame) -> dict[str, tuple]:
     pairs = stored(
         labelled.mapInArrow(_count_classes, "before long, word long, toxic long, ordinary long")
         .groupBy("before", "word").agg(*(F.sum(c).alias(c) for c in CLASSES)), "pairs")
-    seen = pairs.groupBy("word").agg(*(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES),
-                                     F.greatest(*(F.sum(c) for c in CLASSES)).alias("seen"))
-    words = stored(stored(corpus_words(texts), "corpus").join(seen, "word", "left").na.fill(0), "words")
-    model, longer, parent = {}, None, None
-    for key in ("root", "stem", "word"):
-        level = words.groupBy(key).agg(*(F.sum(c).alias(c) for c in (*CLASSES, "n")), F.max("seen").alias("seen"),
-                                       *([F.first(parent).alias("parent")] if parent else []))
-        total = level.agg(F.sum("n").alias("n"), *(F.sum(c).alias(c) for c in CLASSES),
-                          *(F.sum(_freed(c)).alias(f"{c}_freed") for c in CLASSES)).first().asDict()
+    seen = stored(pairs.groupBy("word").agg(*(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES),
+                                            F.greatest(*(F.sum(c) for c in CLASSES)).alias("seen")), "seen")
+    often = seen.agg(F.sum("seen")).first()[0] or 0
+    frequent = _table(seen.where(F.col("seen") > often * FREQUENT).select("word"))["word"]  # 1 / FREQUENT rows at most
+    corpus = stored(corpus_words(texts, frequent), "corpus")
+    model, longer = {}, None
+    for key, bits in LEVELS.items():
+        prefix = F.col("word").bitwiseAND(F.lit(int(bits.view(np.int64)))).alias(key)
+        level = seen.groupBy(prefix).agg(*(F.sum(c).alias(c) for c in CLASSES), F.max("seen").alias("seen"))
+        total = level.agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.sum(_freed(c)).alias(f"{c}_freed") for c in CLASSES)).first().asDict()
         if not total["toxic"] or not total["ordinary"]:
             return {}
-        own = _table(level.where(F.greatest(*CLASSES, "seen") > DISCOUNT))
-        if parent:
-            at, _ = _find(longer[parent], own["parent"].view(np.uint64))
-            share = {c: longer[f"p_{c}"][at] * own["n"] / longer["n"][at] for c in CLASSES}
+        known = level.where(F.greatest(*CLASSES, "seen") > DISCOUNT)
+        own = _table(known.join(corpus.groupBy(prefix).agg(F.sum("n").alias("n")), key))
+        if longer:
+            parent, held = longer
+            at, _ = _find(held[parent], own[key] & LEVELS[parent])
+            share = {c: held[f"p_{c}"][at] * own["n"] / held["n"][at] for c in CLASSES}
         else:
-            share = dict.fromkeys(CLASSES, own["n"] / total["n"])
+            share = dict.fromkeys(CLASSES, own["n"] / corpus.agg(F.sum("n")).first()[0])
         for c in CLASSES:
             own[f"p_{c}"] = (np.maximum(own[c] - DISCOUNT, 0) + total[f"{c}_freed"] * share[c]) / total[c]
         new = np.log(total["toxic_freed"] / total["toxic"] * total["ordinary"] / total["ordinary_freed"])
         model[key] = own[key], np.log(own["p_toxic"] / own["p_ordinary"]), new
-        longer, parent = own, key
+        longer = key, own
+    longer = longer[1]
     contexts = _table(pairs.groupBy("before").agg(*(F.sum(c).alias(c) for c in CLASSES),
                                                   *(F.sum(_freed(c)).alias(f"{c}_freed") for c in CLASSES))
                       .where(" or ".join(f"{c} > {c}_freed" for c in CLASSES)))
@@ -170,9 +221,9 @@ def learn_ratios(labelled: DataFrame, texts: DataFrame) -> dict[str, tuple]:
 def _word_ratios(model: dict[str, tuple], words: Words) -> np.ndarray:
     """The log-likelihood ratio of each word after the one before it."""
     ratio, open_ = np.zeros(len(words.hashes)), np.arange(len(words.hashes))
-    for key, hashes in (("word", words.hashes), ("stem", words.stems[0]), ("root", words.stems[1])):
+    for key in reversed(LEVELS):
         keys, values, new = model[key]
-        at, there = _find(keys, hashes[open_])
+        at, there = _find(keys, words.hashes[open_] & LEVELS[key])
         ratio[open_[there]] += values[at[there]]
         open_ = open_[~there]
         ratio[open_] += new
@@ -210,13 +261,13 @@ def _text_features(ratio: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def _features(batches: Iterable[pa.RecordBatch], model: dict[str, tuple]) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterable[pa.RecordBatch], model: dict[str, tuple], keep_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = []
         for _, _, words in _blocks(batch):
             values.append(_text_features(_word_ratios(model, words), words.bounds))
         values = np.concatenate(values) if values else np.zeros((0, len(FEATURES)))
-        rest = [c for c in batch.schema.names if c != "text"]
+        rest = [c for c in batch.schema.names if keep_text or c != "text"]
         yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), *(pa.array(v) for v in values.T)],
                                          names=[*rest, *FEATURES])
 
@@ -262,10 +313,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     return model, _fit_logistic(seen[:, 1:], seen[:, 0])
 
 
-def with_features(docs: DataFrame, model: dict[str, tuple]) -> DataFrame:
-    """``docs`` with the values in ``FEATURES`` in place of text."""
-    schema = StructType([*docs.drop("text").schema.fields, *(StructField(c, DoubleType()) for c in FEATURES)])
-    return docs.mapInArrow(lambda b: _features(b, model), schema)
+def with_features(docs: DataFrame, model: dict[str, tuple], keep_text: bool = False) -> DataFrame:
+    """``docs`` with the values in ``FEATURES`` in place of text, or beside it."""
+    kept = docs if keep_text else docs.drop("text")
+    schema = StructType([*kept.schema.fields, *(StructField(c, DoubleType()) for c in FEATURES)])
+    return docs.mapInArrow(lambda b: _features(b, model, keep_text), schema)
 
 
 def _score(weights: np.ndarray) -> Column:
@@ -301,8 +353,8 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     learnt = learn_toxicity(docs, labels)
     if not learnt:
         return docs
-    return with_features(docs.select(F.struct("*").alias("row"), "text"), learnt[0]) \
-        .where(_score(learnt[1]) < THRESHOLD).select("row.*")
+    kept = with_features(docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text"), learnt[0], keep_text=True)
+    return kept.where(_score(learnt[1]) < THRESHOLD).select("row.*", "text").select(docs.columns)
 
 
 def toxicity_scores_job(spark: SparkSession, sf_dir: str) -> DataFrame:
