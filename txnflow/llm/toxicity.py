@@ -153,6 +153,32 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), dtype=bool)
 
 
+class Places:
+    """Where each of many sorted keys stands, looked up by hash: far fewer steps than a binary search."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys = keys
+        self._shift = np.uint64(64 - min(max(len(keys), 1).bit_length() + 2, 24))
+        at = self._slot(keys)
+        self._place = np.zeros(1 << (64 - int(self._shift)), np.int32)
+        self._place[at] = np.arange(len(keys))
+        self._crowded = np.bincount(at, minlength=len(self._place)) > 1
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self._shift).astype(np.int64)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :func:`_find`."""
+        if not len(self.keys):
+            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), dtype=bool)
+        slot = self._slot(wanted)
+        at = self._place[slot]
+        there = self.keys[at] == wanted
+        again = np.flatnonzero(~there & self._crowded[slot])
+        at[again], there[again] = _find(self.keys, wanted[again])
+        return at, there
+
+
 def _table(df: DataFrame) -> dict[str, np.ndarray]:
     """Columns of a small table, sorted by its first column as unsigned numbers."""
     columns = {c: v.to_numpy() for c, v in zip(df.columns, df.toArrow().columns, strict=True)}
@@ -219,19 +245,19 @@ def learn_ratios(labelled: DataFrame, texts: DataFrame) -> dict[str, tuple]:
 
 
 def _word_ratios(model: dict[str, tuple], words: Words) -> np.ndarray:
-    """The log-likelihood ratio of each word after the one before it."""
+    """The log-likelihood ratio of each word after the one before it; the model's keys are :class:`Places`."""
     ratio, open_ = np.zeros(len(words.hashes)), np.arange(len(words.hashes))
     for key in reversed(LEVELS):
-        keys, values, new = model[key]
-        at, there = _find(keys, words.hashes[open_] & LEVELS[key])
+        places, values, new = model[key]
+        at, there = places.find(words.hashes[open_] & LEVELS[key])
         ratio[open_[there]] += values[at[there]]
         open_ = open_[~there]
         ratio[open_] += new
     before = _before(words)
-    at, there = _find(model["before"][0], before)
+    at, there = model["before"][0].find(before)
     ratio[there] += model["before"][1][at[there]]
     after = np.flatnonzero(there)  # a known pair has a known word before
-    at, there = _find(model["pair"][0], _pair(before[after], words.hashes[after]))
+    at, there = model["pair"][0].find(_pair(before[after], words.hashes[after]))
     ratio[after[there]] = model["pair"][1][at[there]]
     return np.clip(ratio, -MAX_RATIO, MAX_RATIO)
 
@@ -262,6 +288,7 @@ def _text_features(ratio: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _features(batches: Iterable[pa.RecordBatch], model: dict[str, tuple], keep_text: bool) -> Iterator[pa.RecordBatch]:
+    model = {key: (Places(keys), *rest) for key, (keys, *rest) in model.items()}
     for batch in batches:
         values = []
         for _, _, words in _blocks(batch):
