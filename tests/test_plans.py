@@ -3,7 +3,9 @@
 import pytest
 
 from txnflow import jobs
+from txnflow.operators.parsing import quarantine_bronze
 from txnflow.plans.gold import build_fraud_metrics
+from txnflow.plans.silver import build_silver
 
 
 def plan(df) -> str:
@@ -15,11 +17,20 @@ def sf(data_dir):
     return f"{data_dir}/sf0.01"
 
 
-@pytest.mark.parametrize("name", ["build_fraud_metrics", "build_silver", "parse_transactions",
-                                  "merchant_hourly_stats", "quarantine_bronze", "rebuild_fraud_metrics"])
-def test_no_python_udf(spark, sf, name):
-    text = plan(getattr(jobs, f"{name}_job")(spark, sf))
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+def load(spark, sf):
+    """The rows of the month-end silver load, before they are stored."""
+    bronze, silver = (jobs.table(spark, sf, name) for name in ("bronze_messages", "silver_history"))
+    return build_silver(bronze, silver, jobs.MONTH_END_RUN, "1 hour", on_error="quarantine").rows
+
+
+@pytest.mark.parametrize("frame", [
+    load, jobs.parse_transactions_job, jobs.merchant_hourly_stats_job, jobs.rebuild_fraud_metrics_job,
+    lambda spark, sf: quarantine_bronze(jobs.table(spark, sf, "bronze_messages")),
+    lambda spark, sf: build_fraud_metrics(jobs.table(spark, sf, "silver_history"), jobs.table(spark, sf, "fraud_hours_prior"), jobs.MONTH_END_RUN),
+])
+def test_no_python_udf(spark, sf, frame):
+    text = plan(frame(spark, sf))
+    assert "FileScan parquet" in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
 def test_time_filter_reaches_scan(spark, sf):
@@ -64,6 +75,6 @@ def test_aggregates_combine_before_the_shuffle(spark, sf):
 
 
 def test_small_anti_join_does_not_shuffle_stored_ids(spark, sf):
-    text = plan(jobs.build_silver_job(spark, sf))
+    text = plan(load(spark, sf))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text and "LeftAnti" in text
     assert "SortMergeJoin" not in text
