@@ -82,10 +82,15 @@ def _count_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _list_contexts(batches: Iterable[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """For each word in many texts, the slots of the words before it, as 16-bit numbers in rising order."""
-    def rows(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        before, word = np.concatenate(held, axis=1)
-        word, at = np.unique(word, return_inverse=True)
-        pairs = np.unique(at << 16 | (mix(before) % np.uint64(SLOTS)).astype(np.int64))
+    def rows(words: list[np.ndarray], slots: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        held = np.concatenate(words)
+        words.clear()
+        word, pairs = np.unique(held, return_inverse=True)
+        del held
+        pairs <<= 16
+        pairs |= np.concatenate(slots)
+        slots.clear()
+        pairs = np.unique(pairs)
         at, slot = pairs >> 16, pairs & SLOTS - 1
         piece = np.where(np.isin(word, frequent)[at], slot // PIECE, 0)
         start = np.flatnonzero(np.diff(at * SLOTS + piece, prepend=-1))
@@ -97,16 +102,17 @@ def _list_contexts(batches: Iterable[pa.RecordBatch], frequent: np.ndarray) -> I
             yield pa.RecordBatch.from_arrays([pa.array(word[at[first]].view(np.int64)), pa.array(piece[first].astype(np.int32)), slots],
                                              names=["word", "piece", "slots"])
 
-    held, n = [], 0
+    held, slots, n = [], [], 0
     for batch in batches:
         for _, _, words in _blocks(batch):
-            held.append(np.stack([_before(words), words.hashes]))
+            held.append(words.hashes)
+            slots.append((mix(_before(words)) % np.uint64(SLOTS)).astype(np.uint16))
             n += len(words.hashes)
             if n >= HELD_WORDS:
-                yield from rows(held)
-                held, n = [], 0
+                yield from rows(held, slots)
+                n = 0
     if n:
-        yield from rows(held)
+        yield from rows(held, slots)
 
 
 def _count_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
