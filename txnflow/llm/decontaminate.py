@@ -1,9 +1,11 @@
 """Benchmark passages inside documents, found by windows of each item's own length.
 
-Every run of words as long as a benchmark item is a window. An index from
-shingles to items tells how much of each item a document holds at all; those of
-which it holds enough are compared with every window that could match, by the
-exact weighted similarity of their shingles. No match is missed.
+Every run of words as long as a benchmark item is a window. Windows and items get
+SimHash fingerprints, in which shingles vote by weight and those that no item has
+do not vote. Fingerprints are cut into blocks: two within the radius agree in at
+least one block up to a few bits, so an index of blocks finds all of them. The
+items found are then compared with the document's windows by the exact weighted
+similarity of their shingles.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +26,54 @@ from txnflow.llm.words import LATIN_CASE, MARKS, Words, distinct, shingles, word
 SHINGLE_WORDS = 3
 SIMILARITY = 0.5
 # Items searched for in one pass over the documents; a larger benchmark takes several passes.
-PASS_ITEMS = 20_000
+PASS_ITEMS = 10_000
 PASS_BYTES = 32 << 20
+# Bits of a fingerprint in each block. Of two fingerprints within the radius, some block differs in at most
+# NEAR_ITEM + NEAR_WINDOW bits: so many are flipped in the index and in the search.
+BLOCK_BITS = (13, 13, 13, 13, 12)
+NEAR_ITEM, NEAR_WINDOW = 2, 1
+RADIUS = len(BLOCK_BITS) * (NEAR_ITEM + NEAR_WINDOW + 1) - 1
+# Shingles of a document whose fingerprints are worked out at once.
+STRETCH = 20_000
 _HITS = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
 
 @dataclass
 class Items:
-    """A block of benchmark items with the indexes over them."""
+    """A block of benchmark items with the index over their fingerprints."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     sizes: np.ndarray
     sets: list[np.ndarray]
     keys: np.ndarray
     weights: np.ndarray
     totals: np.ndarray
-    owners: np.ndarray  # items that have keys[k]: owners[bounds[k]:bounds[k + 1]]
-    bounds: np.ndarray
+    prints: np.ndarray
+    lengths: np.ndarray  # distinct sizes, and the smallest total of each
+    least: np.ndarray
+    blocks: np.ndarray  # sorted block keys; blocks[k] belongs to item owners[k]
+    owners: np.ndarray
+
+
+def _votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Running sums of what each shingle adds to or takes from each bit of a fingerprint."""
+    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    return np.concatenate([np.zeros((1, 64)), np.cumsum((bits * 2.0 - 1) * weights[:, None], axis=0)])
+
+
+def _prints(votes: np.ndarray) -> np.ndarray:
+    return np.packbits(votes > 1e-9, axis=1, bitorder="little").view("<u8").ravel()
+
+
+def _block_keys(prints: np.ndarray, length: np.ndarray, flips: int) -> np.ndarray:
+    """A row of keys for each fingerprint: its length and every block with up to ``flips`` bits changed."""
+    keys, at = [], 0
+    for b, bits in enumerate(BLOCK_BITS):
+        masks = [sum(1 << i for i in chosen) for n in range(flips + 1) for chosen in combinations(range(bits), n)]
+        value = (prints >> np.uint64(at)).astype(np.int64) & ((1 << bits) - 1)
+        keys.append(((length * len(BLOCK_BITS) + b) << max(BLOCK_BITS))[:, None] + (value[:, None] ^ np.array(masks)))
+        at += bits
+    return np.concatenate(keys, axis=1)
 
 
 def _item_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,26 +109,56 @@ def index_items(rows: list[tuple[int, str]], shingle: np.ndarray, count: np.ndar
     keys, order = np.unique(np.concatenate(sets)), np.argsort(shingle)
     weights = 1 / count[order[np.searchsorted(shingle, keys, sorter=order)]]
     totals = np.array([weights[np.searchsorted(keys, s)].sum() for s in sets])
-    every = np.concatenate(sets)
-    by_key = np.argsort(every, kind="stable")
-    owners = np.repeat(np.arange(len(sets)), [len(own) for own in sets])[by_key]
-    return Items(np.array(ids), sizes, sets, keys, weights, totals, owners,
-                 np.append(np.searchsorted(every[by_key], keys), len(every)))
+    prints = _prints(np.array([_votes(own, weights[np.searchsorted(keys, own)])[-1] for own in sets]))
+    lengths, length = np.unique(sizes, return_inverse=True)
+    least = np.full(len(lengths), np.inf)
+    np.minimum.at(least, length, totals)
+    blocks = _block_keys(prints, length, NEAR_ITEM)
+    order = np.argsort(blocks, axis=None, kind="stable")
+    return Items(ids, sizes, sets, keys, weights, totals, prints, lengths, least,
+                 blocks.ravel()[order], (order // blocks.shape[1]).astype(np.int32))
+
+
+def _candidates(items: Items, n_words: int, parts: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Items whose fingerprint lies within the radius of that of a window of their length."""
+    found = [np.zeros(0, np.int32)]
+    for first in range(0, len(parts), STRETCH):
+        own = slice(first, first + STRETCH + int(items.sizes.max()))
+        known = np.flatnonzero(weight[own])
+        votes = _votes(parts[own][known], weight[own][known])
+        total = np.concatenate([[0.0], np.cumsum(weight[own][known])])
+        prints, lengths = [], []
+        for i, size in enumerate(items.lengths):
+            n = min(int(size), n_words) - SHINGLE_WORDS + 1  # a document shorter than the item is one window
+            # A window moved on to its next known shingle loses none, so only these starts count.
+            start = np.minimum(known, len(weight[own]) - n)
+            low, high = np.searchsorted(known, start), np.searchsorted(known, start + n)
+            enough = total[high] - total[low] >= SIMILARITY * items.least[i] - 1e-9
+            if enough.any():
+                prints.append(np.unique(_prints(votes[high[enough]] - votes[low[enough]])))
+                lengths.append(np.full(len(prints[-1]), i))
+        if prints:
+            found.append(_within_radius(items, np.concatenate(prints), np.concatenate(lengths)))
+    return np.unique(np.concatenate(found))
+
+
+def _within_radius(items: Items, prints: np.ndarray, length: np.ndarray) -> np.ndarray:
+    keys = _block_keys(prints, length, NEAR_WINDOW)
+    low = np.searchsorted(items.blocks, keys.ravel())
+    n = np.searchsorted(items.blocks, keys.ravel(), side="right") - low
+    owner = items.owners[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
+    differ = np.bitwise_count(items.prints[owner] ^ np.repeat(np.repeat(prints, keys.shape[1]), n))
+    return np.unique(owner[differ <= RADIUS])
 
 
-def _search(items: Items, n_words: int, parts: np.ndarray, weight: np.ndarray) -> dict[int, tuple]:
+def _search(items: Items, n_words: int, parts: np.ndarray, weight: np.ndarray) -> dict[int | None, tuple]:
     """The best match of each item in one document, by item id: similarity, first word and length."""
-    known = np.searchsorted(items.keys, np.unique(parts[weight > 0]))
-    low, n = items.bounds[known], items.bounds[known + 1] - items.bounds[known]
-    owner = items.owners[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
-    held = np.bincount(owner, weights=np.repeat(items.weights[known], n), minlength=len(items.ids))
-    best: dict[int, tuple] = {}
-    for i in np.flatnonzero(held >= SIMILARITY * items.totals - 1e-9):
-        length = min(int(items.sizes[i]), n_words)  # a document shorter than the item is one window
+    best: dict[int | None, tuple] = {}
+    for i in _candidates(items, n_words, parts, weight):
+        length = min(int(items.sizes[i]), n_words)
         start = np.arange(n_words - length + 1)
         if found := _closest(items, i, parts, weight, start, start + length):
-            key = int(items.ids[i])
-            best[key] = max(best.get(key, found), found)
+            best[items.ids[i]] = max(best.get(items.ids[i], found), found)
     return best
 
 
@@ -122,7 +186,7 @@ def _closest(items: Items, i: int, parts: np.ndarray, weight: np.ndarray, start:
     return best
 
 
-def _matches(batch: pa.RecordBatch, items: Items) -> Iterator[tuple[int, dict[int, tuple]]]:
+def _matches(batch: pa.RecordBatch, items: Items) -> Iterator[tuple[int, dict[int | None, tuple]]]:
     """Row number and matches of the documents that hold an item."""
     for a, _, block in word_blocks(batch["text"], fold=LATIN_CASE, separators=MARKS):
         parts = shingles(block, SHINGLE_WORDS)
@@ -144,7 +208,7 @@ def _hits(batches: Iterable[pa.RecordBatch], items: Items) -> Iterator[pa.Record
     for batch in batches:
         ids = batch["doc_id"]
         rows = [(ids[row].as_py(), item, s, -first, n) for row, found in _matches(batch, items)
-                for item, (s, first, n) in sorted(found.items())]
+                for item, (s, first, n) in found.items()]
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
@@ -160,7 +224,7 @@ def _without_hits(batches: Iterable[pa.RecordBatch], items: Items) -> Iterator[p
 
 def _passes(benchmark: DataFrame) -> Iterator[Items]:
     """The benchmark in blocks of bounded size."""
-    own = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
+    own = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     n, size = own.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     passes = max(1, -(-n // PASS_ITEMS), -(-size // PASS_BYTES))
     kind = "item long, shingle long"
@@ -180,7 +244,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     0.5 or more), and first_word and n_words of the best matching window. Case,
     punctuation and spacing do not matter. Documents without a match have no row;
     null and empty texts match nothing, nor do items of fewer than three words.
-    Repeated documents each give their rows. Other columns are ignored.
+    Items without an id are searched for too and reported with a null item_id, the
+    best match of them all. Repeated documents each give their rows. Other columns
+    are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = [docs.mapInArrow(lambda b, items=items: _hits(b, items), _HITS) for items in _passes(benchmark)]
@@ -188,7 +254,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that contain no benchmark item."""
+    """The rows of ``docs``, with all their columns, that contain no benchmark item.
+
+    ``docs`` needs a text and may have any other columns. Null and empty texts stay,
+    repeated rows are judged alike, and without items every row stays.
+    """
     for items in _passes(benchmark):
         docs = docs.mapInArrow(lambda b, items=items: _without_hits(b, items), docs.schema)
     return docs
