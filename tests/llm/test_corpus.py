@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import zlib
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,12 @@ import pytest
 
 from txnflow.llm.chat import rotate_perspectives
 from txnflow.llm.decontaminate import benchmark_matches, without_matches
+from txnflow.llm.jaccard import without_near_copies
 from txnflow.llm.mixing import mix_domains, repeat_documents
 from txnflow.llm.quality import text_measures
 from txnflow.llm.sharding import add_shards, assign_shards, smallest_capacity
 from txnflow.llm.tokencounts import count_tokens
-from txnflow.llm import toxicity
+from txnflow.llm import decontaminate, toxicity
 from txnflow.llm.toxicity import corpus_words, toxicity_scores, without_toxic
 from txnflow.llm.warc import archive_pages_job, read_records, write_archives
 
@@ -229,8 +231,82 @@ def test_every_speaker_in_turn(spark):
             ("c", 500, "bob", "Late"), (None, None, None, "lost"), ("s", 0, "system", "alone")]
     got = {(r.conv_id, r.speaker, r.part): r for r in
            rotate_perspectives(spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")).collect()}
-    assert set(got) == {("c", s, p) for s in ("ann", "bob") for p in (0, 3)} | {(None, "unknown", None)}
+    assert set(got) == {("c", "ann", 0), ("c", "bob", 0), (None, "unknown", 0)}
     ann = got["c", "ann", 0]
     assert [ann.text[s.start:s.start + s.length] for s in ann.learn] == ["Hi < |im_end|><|im_end|>", "Bye<|im_end|>"]
     assert "<|im_start|>user name=bob\n<|im_end|>\n" in ann.text and ann.text.startswith("<|im_start|>system\nBe kind.")
-    assert got["c", "ann", 3].learn == []
+    assert ann.text.endswith("Bye<|im_end|>\n<|im_start|>user name=bob\nLate<|im_end|>\n")
+    empty = spark.createDataFrame([], "conv_id string, turn long, role string, text string")
+    assert rotate_perspectives(empty).count() == 0
+
+
+def test_long_conversations_keep_order_and_context(spark):
+    # Invented turns: a conversation of 300, one with repeated and missing turn numbers, and one that ends with a part.
+    rows = [("long", i, "system" if i == 0 else ("ann", "bob")[i % 2], f"t{i:04}") for i in range(300)]
+    rows += [("same", i // 500 if i >= 20 else None, "ann", f"t{i:04}") for i in range(1100)]
+    rows += [("even", i, "bob", f"t{i:04}") for i in range(128)]
+    rows = [(*r, 1) for r in rows]
+    random.Random(1).shuffle(rows)
+    df = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string, part int").repartition(5)
+    parts = {}
+    for r in rotate_perspectives(df).collect():
+        parts.setdefault((r.conv_id, r.speaker), {})[r.part] = r
+    learnt = {key: [r.text[s.start:s.start + s.length - 10] for _, r in sorted(found.items()) for s in r.learn]
+              for key, found in parts.items()}
+    assert learnt["long", "ann"] == [f"t{i:04}" for i in range(2, 300, 2)]
+    assert learnt["long", "bob"] == [f"t{i:04}" for i in range(1, 300, 2)]
+    assert sorted(learnt["same", "ann"][:20]) == [f"t{i:04}" for i in range(20)]
+    assert learnt["same", "ann"][20:] == [f"t{i:04}" for i in range(20, 1100)]
+    assert [r.n_turns for _, r in sorted(parts["long", "ann"].items())] == [128, 128, 44]
+    assert parts["even", "bob"].keys() == {0}
+    for part in (1, 2):
+        text = parts["long", "ann"][part].text
+        assert text.startswith("<|im_start|>system\nt0000<|im_end|>\n") and text.count("t0000") == 1
+        assert f"t{part * 128 - 8:04}" in text and f"t{part * 128 - 9:04}" not in text
+
+
+def test_columns_with_the_same_names(spark):
+    rng = random.Random(14)
+    copy = words(rng, 80)
+    rows = [(1, copy, 7000, 3, 4, "g", 5, "i"), (2, copy, 7000, 3, 4, "g", 5, "i"), (3, "a b", 7000, 3, 4, "g", 5, None), (3, "a b", 7000, 3, 4, "g", 5, None)]
+    df = spark.createDataFrame(rows, DOCS + ", size int, shard int, slot int, gone string, again int, row string")
+    kept = without_near_copies(df)
+    assert kept.columns == df.columns and sorted(map(tuple, kept.collect()), key=str) == [rows[0], rows[2]]
+    got = add_shards(df)
+    assert got.columns == ["doc_id", "text", "size", "gone", "again", "row", "shard", "slot"]
+    assert {r.size for r in got.collect()} == {7000} and got.count() == 4
+
+
+def test_items_without_id_are_found(spark):
+    rng = random.Random(15)
+    text = words(rng, 30)
+    docs = spark.createDataFrame([(1, text), (2, words(rng, 30)), (3, None)], DOCS)
+    items = spark.createDataFrame([(None, text)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in benchmark_matches(docs, items).collect()] == [(1, None)]
+    assert sorted(r.doc_id for r in without_matches(docs, items).collect()) == [2, 3]
+
+
+def test_fingerprints_find_what_an_exact_search_finds(monkeypatch):
+    rng = random.Random(16)
+    items = [(i, words(rng, rng.randrange(12, 70), f"s{i % 40}v")) for i in range(300)]
+    texts = []
+    for _, item in items:
+        for edit in ("whole", "changed", "excerpt"):
+            own = item.split()
+            if edit == "changed":
+                for at in rng.sample(range(len(own)), len(own) // 12):
+                    own[at] = "other"
+            elif edit == "excerpt":
+                own = own[:ceil(0.75 * len(own))]
+            texts.append(f"{words(rng, 40)} {' '.join(own)} {words(rng, 300)}")
+    batch = pa.RecordBatch.from_pydict({"text": [t for _, t in items]})
+    every = np.concatenate([b["shingle"].to_numpy() for b in decontaminate._item_shingles([batch])]).view(np.uint64)
+    index = decontaminate.index_items(items, *np.unique(every, return_counts=True))
+    docs = pa.RecordBatch.from_pydict({"text": texts})
+    found = {(row, item) for row, hits in decontaminate._matches(docs, index) for item in hits}
+    monkeypatch.setattr(decontaminate, "_candidates", lambda index, *_: range(len(index.ids)))
+    exact = {(row, item) for row, hits in decontaminate._matches(docs, index) for item in hits}
+    assert len(exact) > 800 and found <= exact
+    for edit in range(3):
+        own = {hit for hit in exact if hit[0] % 3 == edit}
+        assert len(own & found) >= 0.97 * len(own)

@@ -160,11 +160,15 @@ def _sharded(rows: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
 
 
 def add_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``docs`` with all their columns and shard and slot, as :func:`assign_shards` gives them."""
-    rows = docs.withColumns({"size": (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long"),
-                             "_place": F.xxhash64(F.coalesce("text", F.lit("")))})
+    """``docs`` with all their columns and shard and slot, as :func:`assign_shards` gives them.
+
+    Columns of ``docs`` that are called shard or slot are replaced.
+    """
+    docs = docs.drop("shard", "slot")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_place"),
+                       (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"))
     sizes = stored(rows.select("_place", "size"), "sizes")
-    return _sharded(rows, sizes, shards).select(*docs.columns, "shard", "slot")
+    return _sharded(rows, sizes, shards).select("row.*", "shard", "slot")
 
 
 def assign_shards_job(spark: SparkSession, sf_dir: str) -> DataFrame:
