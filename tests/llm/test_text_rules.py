@@ -7,7 +7,7 @@ from math import comb
 
 from pyspark.sql import functions as F
 
-from txnflow.llm.licenses import PHRASES, license_places
+from txnflow.llm.licenses import MIN_SHARE, PHRASES, TEMPLATES, license_places
 from txnflow.llm.quality import binomial_tail, quality_verdicts, text_measures
 
 ODD_TEXTS = [None, "", " \n\t", "a", "a a a a", "a b a b a b a", "x\n\nx\n x\nx", "É é\x0b#$ <b>", "MIT License",
@@ -43,6 +43,30 @@ def test_quoted_licence_without_its_name(spark):
     assert got == {1: ("bsd", 0), 2: ("", 0), 3: ("", 0)}
 
 
+def test_notices_against_a_search_at_every_word(spark):
+    rng = random.Random(4)
+    texts = ["Licensed under CC BY-NC 4.0.", "// SPDX-License-Identifier: Apache-2.0", "by and under", None]
+    for _, _, passage in TEMPLATES * 3:
+        words = passage.split()
+        words[rng.randrange(len(words))] = rng.choice(["other", "license", "the"])
+        texts += [f"the license {passage} {' '.join(words)}", " ".join(words)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_places(rows).collect()}
+
+    def fits(words, at, key, passage):
+        key_at = at + passage[:passage.index(key)].count(" ")
+        same = sum(a == b for a, b in zip(words[at:], passage.split(), strict=False))
+        return words[key_at:key_at + len(key.split())] == key.split() and same >= MIN_SHARE * len(passage.split())
+
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        labels = {label for label, key, passage in TEMPLATES for at in range(len(words)) if fits(words, at, key, passage)}
+        labels |= {label for p, label in PHRASES.items() if f" {p} " in f" {' '.join(words)} "}
+        assert got[i] == ",".join(sorted(labels)), text
+    assert (got[0], got[1], got[2]) == ("cc,cc-nc", "apache", "")
+    assert license_places(rows.limit(0)).count() == 0
+
+
 def measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]

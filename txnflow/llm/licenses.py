@@ -2,9 +2,9 @@
 
 Each template is a passage that grants a licence. Its rarest words, by inverse
 document frequency over all texts, are indexed with their positions. A rare word
-found in a text proposes where each template would start; words that agree on a
-start are one match. A match counts if the template's key phrase stands at its
-place and most of its other words do too.
+found in a text proposes where each template would start; where two of them agree
+on a start, the passage is compared. A match counts if the template's key phrase
+stands at its place and most of its other words do too.
 """
 
 from __future__ import annotations
@@ -36,8 +36,26 @@ TEMPLATES = [
      "following conditions are met"),
     ("mpl", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
     ("cc", "creative commons attribution", "licensed under a creative commons attribution"),
+    ("cc", "licensed under cc by", "licensed under cc by"),
+    ("cc-nc", "creative commons attribution noncommercial", "licensed under a creative commons attribution noncommercial"),
+    ("cc-nc", "cc by nc", "licensed under cc by nc"),
+    ("cc0", "dedicated the work to the public domain",
+     "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("unlicense", "free and unencumbered software",
+     "this is free and unencumbered software released into the public domain"),
+    ("isc", "copy modify and or distribute this software",
+     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("epl", "eclipse public license",
+     "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("apache", "terms and conditions for use reproduction and distribution",
+     "apache license version 2 0 january 2004 terms and conditions for use reproduction and distribution"),
+    ("gpl", "free copyleft license",
+     "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    *((label, f"spdx license identifier {label}", f"spdx license identifier {label}")
+      for label in ("mit", "apache", "gpl", "lgpl", "agpl", "bsd", "mpl", "isc", "epl", "cc0", "unlicense")),
 ]
-RARE_WORDS = 4
+# Words of each template that are indexed; two of them have to agree on where it starts.
+RARE_WORDS = 3
 MIN_SHARE = 0.7
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -113,16 +131,19 @@ def license_places(docs: DataFrame) -> DataFrame:
     keys = F.array(*map(F.lit, sorted({*postings, *ends})))
     positions = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains(keys, w), i)), lambda i: i.isNotNull())
     none = F.array().cast("array<int>")
-    starts = F.array_distinct(F.flatten(F.transform(
+    starts = F.array_sort(F.flatten(F.transform(
         F.filter("hits", lambda i: F.array_contains(rare, F.get("words", i))),
         lambda i: F.transform(F.element_at(index, F.get("words", i)),
                               lambda p: F.struct(p["t"].alias("t"), (i - p["i"]).alias("start"))))))
+    # The second of equal starts stands for them all.
+    agreed = F.filter("starts", lambda s, i: (s["start"] >= 0) & F.coalesce(s == F.get("starts", i - 1), F.lit(False))
+                      & ~F.coalesce(s == F.get("starts", i - 2), F.lit(False)))
     return (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"))
         .withColumn("hits", F.when(F.arrays_overlap("words", keys), positions).otherwise(none))
         .withColumn("base", F.flatten(F.transform("hits", places)))
-        .withColumn("found", F.filter(F.transform(F.filter(starts, lambda s: s["start"] >= 0), match),
-                                      lambda m: m["share"] >= MIN_SHARE))
+        .withColumn("starts", starts)
+        .withColumn("found", F.filter(F.transform(agreed, match), lambda m: m["share"] >= MIN_SHARE))
         .select(
             "doc_id", F.size("words").cast("long").alias("n_words"), F.size("base").cast("long").alias("n_base"),
             F.array_min("base.at").alias("first_word"), F.array_max("base.at").alias("last_word"),
