@@ -10,6 +10,7 @@ rows from the steps so far, and only the domains' totals come back.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
@@ -118,6 +119,7 @@ def fit_steps(classified: DataFrame, targets: Mapping[str, float], least: float
 
     Targets are shares of all tokens, in the order of posterior. Their total is
     the smallest at which no domain has to shrink. No rate falls below ``least``.
+    Warns if targets are still missed after ``MAX_STEPS``, as where a domain has no texts.
     """
     n, share = len(targets), np.array(list(targets.values()), dtype=float)
     share /= share.sum()
@@ -137,6 +139,8 @@ def fit_steps(classified: DataFrame, targets: Mapping[str, float], least: float
             break
         # The inverse weighs the domains' errors so that a full step cannot overshoot.
         steps.append(np.linalg.solve(pairs + np.eye(n) * 1e-9 * np.trace(pairs), now - goal))
+    else:
+        warnings.warn(f"the rates may miss their targets: no fit within {MAX_STEPS} steps", stacklevel=2)
     return steps
 
 
