@@ -21,12 +21,12 @@ from txnflow.functions import rules as R
 from txnflow.functions import timefeatures as TF
 from txnflow.functions.columns import instant_literal
 from txnflow.operators import aggregates as A
-from txnflow.operators import audits, parsing, reports
+from txnflow.operators import audits, history, parsing, reports
 from txnflow.operators import filters as FL
 from txnflow.operators import joins as J
 from txnflow.operators.enrich import distinct_categories
 from txnflow.plans import gold as G
-from txnflow.plans import passes, recovery
+from txnflow.plans import erasure, passes, recovery, upgrade
 from txnflow.plans import silver as SV
 from txnflow.session import fresh_folder, prepare
 from txnflow.sources import messages as M
@@ -36,6 +36,8 @@ from txnflow.sources.warehouse import Warehouse, read_table
 MONTH_END_RUN = "2026-03-31T00:00:00Z"
 # Run time of the midday checks on the day before.
 MIDDAY_RUN = "2026-03-30T12:00:00Z"
+# Customer whose erasure is replayed.
+ERASED_USER = "cust_0000000001"
 # Subscription that lands the current broker backlog.
 LANDING_SUBSCRIPTION = "projects/ledgerline-sbx/subscriptions/txn-landing-v2"
 
@@ -68,7 +70,7 @@ def _typed(spark, root):
 
 
 # Warehouse layer -> the stored table that continues it.
-LAYERS = {"bronze": "bronze_messages", "silver": "silver_history", "fraud_metrics": "fraud_hours_prior",
+LAYERS = {"bronze": "bronze_messages", "typed_bronze": "bronze_typed", "silver": "silver_history", "fraud_metrics": "fraud_hours_prior",
           "merchant_analytics": "merchant_hours_prior"}
 
 
@@ -139,6 +141,16 @@ def user_hourly_velocity_job(spark: SparkSession, root: str) -> DataFrame:
     return A.user_hourly_velocity(_silver(spark, root), 2)
 
 
+def user_history_signals_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each user had done before each of their transactions."""
+    return history.user_history_signals(_silver(spark, root))
+
+
+def merchant_fraud_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant-hours with a flagged share far above the merchant's own usual level."""
+    return history.merchant_fraud_alerts(table(spark, root, "merchant_hours_prior"))
+
+
 def top_merchant_per_hour_job(spark: SparkSession, root: str) -> DataFrame:
     """Busiest merchant of each hour."""
     return A.top_merchant_per_hour(_silver(spark, root))
@@ -482,3 +494,16 @@ def recover_missed_hours_job(spark: SparkSession, root: str) -> DataFrame:
 def apply_corrections_job(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows of transactions that were sent again with other values."""
     return recovery.apply_corrections(spark, continued_warehouse(spark, root, "corrections"), MONTH_END_RUN)
+
+
+def upgrade_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly risk table after both landing forms and stored silver were brought into one silver table."""
+    return upgrade.upgrade_warehouse(spark, continued_warehouse(spark, root, "upgrade"), MONTH_END_RUN)
+
+
+def erase_user_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed and kept per table and day when the busiest customer asks to be forgotten."""
+    wh = continued_warehouse(spark, root, "erasure")
+    wh.append(parsing.quarantine_bronze(_bronze(spark, root)), "quarantine")
+    removed = erasure.erase_users(spark, wh, [ERASED_USER]).where("layer <> 'quarantine'")
+    return removed.replace(LAYERS, subset="layer").withColumnRenamed("layer", "table_name")

@@ -126,29 +126,46 @@ def hourly_high_risk_users_approx(silver: DataFrame, threshold: float = HIGH_RIS
     return risky.groupBy(HOUR).agg(users.cast("long").alias("high_risk_users_count"))
 
 
-def hourly_fraud_metrics(silver: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:
-    """Every hourly risk column in one pass over silver.
+def fraud_parts(silver: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:
+    """What the hourly risk columns are made of, in one aggregation over two grouping sets.
 
-    Columns: ``metric_timestamp``, ``total_transactions``, ``fraud_transactions``,
-    ``fraud_rate``, ``total_volume``, ``fraud_volume``, ``avg_transaction_amount``,
-    ``avg_fraud_amount``, ``top_merchant``, ``high_risk_users_count``.
+    Rows with ``gid`` 1 stand for an hour and merchant, those with 2 for an hour and
+    high-risk user. Parts of separate loads add up; see :func:`merge_fraud_parts`.
     """
-    flagged = _flagged()
     base = with_hour(silver).select(
         HOUR,
         "merchant",
         F.when(F.col("risk_score") >= F.lit(float(threshold)), F.col("user_id")).alias("risky_user"),
         F.col("amount"),
-        flagged,
+        _flagged(),
     )
-    # Level 1: one aggregation over two grouping sets. Grouping id 1 marks the
-    # (hour, merchant) rows, 2 the (hour, risky_user) rows.
-    parts = base.groupingSets([[HOUR, "merchant"], [HOUR, "risky_user"]], HOUR, "merchant", "risky_user").agg(
+    return base.groupingSets([[HOUR, "merchant"], [HOUR, "risky_user"]], HOUR, "merchant", "risky_user").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(flagged).alias("n_flagged"),
+        F.count_if(_flagged()).alias("n_flagged"),
         *_volume_parts(),
         F.grouping_id().alias("gid"),
     )
+
+
+def merge_fraud_parts(parts: DataFrame) -> DataFrame:
+    """Parts of several loads as if their transactions had come in one: a merchant or user of an hour counts once."""
+    counts = ("n", "n_flagged", "n_amount", "n_flagged_amount")
+    return parts.groupBy(HOUR, "merchant", "risky_user", "gid").agg(
+        *[F.sum(c).alias(c) for c in counts], *merge_money_parts("volume"), *merge_money_parts("flagged"))
+
+
+def hourly_fraud_metrics(silver: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:
+    """Every hourly risk column in one pass over silver.
+
+    Columns: ``metric_timestamp``, ``total_transactions``, ``fraud_transactions``,
+    ``fraud_rate``, ``total_volume``, ``fraud_volume``, ``avg_transaction_amount``,
+    ``avg_fraud_amount``, ``top_merchant``, ``high_risk_users_count``.
+    """
+    return fold_fraud_parts(fraud_parts(silver, threshold))
+
+
+def fold_fraud_parts(parts: DataFrame) -> DataFrame:
+    """The hourly risk columns from parts in which each merchant and user of an hour has one row."""
     by_merchant = F.col("gid") == 1
     by_user = (F.col("gid") == 2) & F.col("risky_user").isNotNull()
 
@@ -157,7 +174,6 @@ def hourly_fraud_metrics(silver: DataFrame, threshold: float = HIGH_RISK_THRESHO
 
     top_order = F.when(by_merchant & F.col("merchant").isNotNull(),
                        F.struct((-F.col("n")).alias("neg"), F.col("merchant").alias("k")))
-    # Level 2: fold the partial rows of each hour.
     hourly = parts.groupBy(HOUR).agg(
         F.sum(m("n")).alias("total_transactions"),
         F.sum(m("n_flagged")).alias("fraud_transactions"),

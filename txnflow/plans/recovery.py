@@ -27,7 +27,7 @@ HOUR = "metric_timestamp"
 VALUES = ["user_id", "amount", "merchant", "transaction_timestamp", "is_fraud_candidate"]
 
 
-def _days(rows: DataFrame, ts: str) -> list[dt.date]:
+def days_of(rows: DataFrame, ts: str) -> list[dt.date]:
     """The UTC days of ``rows``: as many as there are days, however many rows."""
     return sorted(day for day, in rows.select(utc_date(ts)).distinct().collect())
 
@@ -36,7 +36,7 @@ def _hours(rows: DataFrame) -> DataFrame:
     return rows.select(hour_start("transaction_timestamp").alias(HOUR))
 
 
-def _of_days(wh: Warehouse, layer: str, days: list[dt.date]) -> DataFrame:
+def of_days(wh: Warehouse, layer: str, days: list[dt.date]) -> DataFrame:
     """The rows of some days, read from their partitions alone."""
     day, _ = PARTITIONING[layer]
     return wh.read(layer, with_partition=True).where(F.col(day).isin(days)).drop(day)
@@ -48,13 +48,13 @@ def replace_hours(wh: Warehouse, silver: DataFrame, hours: DataFrame) -> DataFra
     ``silver`` holds at least every transaction of those hours; hours it has none for are removed.
     """
     hours = F.broadcast(materialise(hours.select(HOUR).distinct()))  # a century has under a million
-    days = _days(hours, HOUR)
+    days = days_of(hours, HOUR)
     events = silver.join(hours, hour_start("transaction_timestamp") == hours[HOUR], "left_semi")
     new = {"fraud_metrics": hourly_fraud_metrics(events).select(FRAUD_METRICS.fieldNames()),
            "merchant_analytics": merchant_hourly_stats(events).select(MERCHANT_ANALYTICS.fieldNames())}
     for layer, rows in new.items():
         new[layer] = materialise(rows)
-        kept = _of_days(wh, layer, days).join(hours, HOUR, "left_anti")
+        kept = of_days(wh, layer, days).join(hours, HOUR, "left_anti")
         wh.overwrite_days(materialise(new[layer].unionByName(kept)), layer, days)
     return new["fraud_metrics"]
 
@@ -70,8 +70,8 @@ def recover_missed_hours(spark: SparkSession, wh: Warehouse, as_of=None) -> Data
     recovered = _hours(load.rows).groupBy(HOUR).agg(F.count("*").alias("recovered_transactions"))
     stored = wh.read("fraud_metrics").select(HOUR, F.lit(True).alias("was_stored")).distinct()
     hours = materialise(recovered.join(stored, HOUR, "left").na.fill(False, ["was_stored"]))
-    days = _days(hours, HOUR)
-    new = replace_hours(wh, _of_days(wh, "silver", days).unionByName(load.rows), hours)
+    days = days_of(hours, HOUR)
+    new = replace_hours(wh, of_days(wh, "silver", days).unionByName(load.rows), hours)
     store_silver(wh, load)
     return new.join(hours, HOUR)
 
@@ -113,9 +113,9 @@ def apply_corrections(spark: SparkSession, wh: Warehouse, as_of=None) -> DataFra
     ids = corrected.select("transaction_id")
     old = materialise(wh.read("silver").select("transaction_id", "transaction_timestamp").join(ids, "transaction_id", "left_semi"))
     moved = old.select("transaction_timestamp").unionAll(corrected.select("transaction_timestamp"))
-    days = _days(moved, "transaction_timestamp")
+    days = days_of(moved, "transaction_timestamp")
     if days:
-        silver = _of_days(wh, "silver", days).join(ids, "transaction_id", "left_anti").unionByName(corrected.drop("replaced_rows"))
+        silver = of_days(wh, "silver", days).join(ids, "transaction_id", "left_anti").unionByName(corrected.drop("replaced_rows"))
         silver = materialise(silver)
         replace_hours(wh, silver, _hours(moved))
         wh.overwrite_days(silver, "silver", days)

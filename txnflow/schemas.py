@@ -56,6 +56,13 @@ FRAUD_METRICS = _schema(
     ("top_merchant", S), ("high_risk_users_count", L),
 )
 
+# Running parts of the hourly risk metrics, one row for each merchant or high-risk user of an hour and load.
+FRAUD_PARTS = _schema(
+    ("metric_timestamp", TS), ("merchant", S), ("risky_user", S), ("gid", L), ("n", L), ("n_flagged", L), ("n_amount", L),
+    ("n_flagged_amount", L), ("volume_units", L), ("volume_billions", L), ("volume_float", D), ("volume_residue", D),
+    ("flagged_units", L), ("flagged_billions", L), ("flagged_float", D), ("flagged_residue", D),
+)
+
 MERCHANT_ANALYTICS = _schema(
     ("merchant", S), ("merchant_category", S), ("metric_timestamp", TS), ("transaction_count", L),
     ("fraud_count", L), ("fraud_rate", D), ("total_volume", D), ("avg_transaction_amount", D),
@@ -83,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "fraud_metrics": FRAUD_METRICS,
     "merchant_analytics": MERCHANT_ANALYTICS,
     "quarantine": QUARANTINE,
+    "fraud_parts": FRAUD_PARTS,
 }
 
 

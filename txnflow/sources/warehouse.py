@@ -34,6 +34,7 @@ PARTITIONING: dict[str, tuple[str, str]] = {
     "silver": ("event_date", "transaction_timestamp"),
     "fraud_metrics": ("metric_date", "metric_timestamp"),
     "merchant_analytics": ("metric_date", "metric_timestamp"),
+    "fraud_parts": ("metric_date", "metric_timestamp"),
 }
 
 LAYERS = tuple(PARTITIONING)
@@ -59,6 +60,13 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def stored_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as stored at ``path``: written there unless an earlier try has finished that, then read back."""
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _make_folder(spark: SparkSession, path: str) -> None:
     p, fs = _hadoop_path(spark, path)
     fs.mkdirs(p)
