@@ -26,7 +26,7 @@ from txnflow.operators import filters as FL
 from txnflow.operators import joins as J
 from txnflow.operators.enrich import distinct_categories
 from txnflow.plans import gold as G
-from txnflow.plans import erasure, passes, recovery, upgrade
+from txnflow.plans import erasure, passes, recovery, scoring, upgrade
 from txnflow.plans import silver as SV
 from txnflow.session import fresh_folder, prepare
 from txnflow.sources import messages as M
@@ -507,3 +507,10 @@ def erase_user_job(spark: SparkSession, root: str) -> DataFrame:
     wh.append(parsing.quarantine_bronze(_bronze(spark, root)), "quarantine")
     removed = erasure.erase_users(spark, wh, [ERASED_USER]).where("layer <> 'quarantine'")
     return removed.replace(LAYERS, subset="layer").withColumnRenamed("layer", "table_name")
+
+
+def learned_fraud_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud probability of every usable message of the broker backlog, whatever flag it carries."""
+    model = scoring.learn_fraud_model(_silver(spark, root), f"{fresh_folder(spark, 'fraud-model')}/model")
+    backlog = M.to_bronze(table(spark, root, "inbound_messages"), LANDING_SUBSCRIPTION)
+    return model.score(scoring.unflagged_transactions(backlog)).select("message_id", "transaction_id", "fraud_probability")

@@ -48,7 +48,8 @@ def erase_users(spark: SparkSession, wh: Warehouse, user_ids: Sequence[str]) ->
 
     Returns layer, day, rows_removed and rows_kept for each UTC day that lost rows. Days without
     such rows are not rewritten. A second run returns nothing. Gold tables name no user and are left alone.
-    Pause the gold streams first: they take rewritten days of silver for new rows.
+    Pause the streams first: those that feed gold take rewritten days of silver for new rows. The folders in which streams
+    keep messages and batches of their own (``silver_rejects``, ``_live``) are no tables and have to be emptied by hand.
     """
     prepare(spark)
     reports = []
