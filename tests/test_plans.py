@@ -3,6 +3,7 @@
 import pytest
 
 from txnflow import jobs
+from txnflow.operators.joins import exclude_known
 from txnflow.operators.parsing import quarantine_bronze
 from txnflow.plans.gold import build_fraud_metrics
 from txnflow.plans.silver import build_silver
@@ -78,3 +79,9 @@ def test_small_anti_join_does_not_shuffle_stored_ids(spark, sf):
     text = plan(load(spark, sf))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text and "LeftAnti" in text
     assert "SortMergeJoin" not in text
+
+
+def test_large_anti_join_gathers_no_keys(spark):
+    new, known = (spark.range(n).selectExpr("cast(id as string) as transaction_id") for n in (300_000, 10))
+    text = plan(exclude_known(new, known.hint("merge"), ["transaction_id"]))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
